@@ -19,6 +19,7 @@ line with ``applyInPandas``, one session per group.
 from __future__ import annotations
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,10 +32,15 @@ MESSAGE_COORDS = ["source_topic", "partition", "offset", "arrival_ts"]
 
 
 def annotate_lines(cleaned: DataFrame, verify_checksum: bool = True) -> DataFrame:
-    """Cleaned lines with header, tag and sentence facts used downstream."""
+    """Cleaned lines with header, tag and sentence facts used downstream.
+
+    The result feeds both the single-line and the fragment branch, so it is
+    persisted (memory, spilling to disk) to parse every line once.
+    """
     out = with_header(with_sentence(cleaned))
     out = out.withColumns(tag_columns(F.col("line"), F.col("arrival_ts")))
-    return fence(with_sentence_facts(out, verify_checksum=verify_checksum).drop("_sentence"))
+    facts = with_sentence_facts(out, verify_checksum=verify_checksum).drop("_sentence")
+    return fence(facts).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _line_struct() -> Column:
@@ -53,8 +59,12 @@ def _line_struct() -> Column:
 
 
 def _mixed_fold(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Sequential buffer rule over one session whose lines mix totals."""
-    pdf = pdf.sort_values("_idx")
+    """Sequential buffer rule over one session whose lines mix totals.
+
+    Sets ``_msg_end`` (session index of the completing line) on every line
+    that joins a message; other columns pass through unchanged.
+    """
+    pdf = pdf.sort_values("_idx").reset_index(drop=True)
     ends: list[int | None] = [None] * len(pdf)
     count = 0
     for i, total in enumerate(pdf["total"].tolist()):
@@ -63,9 +73,8 @@ def _mixed_fold(pdf: pd.DataFrame) -> pd.DataFrame:
             for j in range(i - count + 1, i + 1):
                 ends[j] = i
             count = 0
-    out = pdf[["source_topic", "partition", "offset"]].copy()
-    out["_msg_end"] = pd.array(ends, dtype="Int64")
-    return out
+    pdf["_msg_end"] = pd.array(ends, dtype="Int64")
+    return pdf
 
 
 def fragment_sessions(frags: DataFrame, ttl_seconds: int, bucket_seconds: int) -> DataFrame:
@@ -85,7 +94,7 @@ def fragment_sessions(frags: DataFrame, ttl_seconds: int, bucket_seconds: int) -
     frags = ordered_scan(
         frags, FRAGMENT_KEY, ARRIVAL_ORDER, "_bucket", running_max={"_sess": F.when(starts, F.col("_pos"))}
     )
-    return frags.withColumn("_idx", F.col("_pos") - F.col("_sess"))
+    return frags.withColumn("_idx", F.col("_pos") - F.col("_sess")).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _assign_messages(frags: DataFrame) -> DataFrame:
@@ -95,9 +104,9 @@ def _assign_messages(frags: DataFrame) -> DataFrame:
     sessions = frags.groupBy(*skey).agg(
         F.count(F.lit(1)).alias("_sn"), F.min("total").alias("_tmin"), F.max("total").alias("_tmax")
     )
-    last = frags.groupBy(*FRAGMENT_KEY).agg(F.max("_sess").alias("_last_sess"))
-    frags = frags.join(sessions, skey).join(last, FRAGMENT_KEY)
-    frags = frags.withColumn("_open", F.col("_sess") == F.col("_last_sess"))
+    last = sessions.groupBy(*FRAGMENT_KEY).agg(F.max("_sess").alias("_last_sess"))
+    sessions = sessions.join(last, FRAGMENT_KEY).withColumn("_open", F.col("_sess") == F.col("_last_sess"))
+    frags = frags.join(sessions.drop("_last_sess"), skey)
 
     uniform = frags.filter(F.col("_tmin") == F.col("_tmax"))
     size = F.greatest(F.col("_tmin"), F.lit(1)).cast("long")
@@ -105,14 +114,9 @@ def _assign_messages(frags: DataFrame) -> DataFrame:
     uniform = uniform.withColumn(
         "_msg_end", F.when((chunk + 1) * size <= F.col("_sn"), chunk * size + size - 1).cast("long")
     )
-
-    mixed = frags.filter(F.col("_tmin") != F.col("_tmax"))
-    folded = mixed.select(*skey, "partition", "offset", "_idx", "total").groupBy(*skey).applyInPandas(
-        _mixed_fold, "source_topic string, partition int, offset long, _msg_end long"
-    )
-    mixed = mixed.join(folded, ["source_topic", "partition", "offset"])
-    cols = uniform.columns
-    return uniform.unionByName(mixed.select(*cols))
+    mixed = frags.filter(F.col("_tmin") != F.col("_tmax")).withColumn("_msg_end", F.lit(None).cast("long"))
+    folded = mixed.groupBy(*skey).applyInPandas(_mixed_fold, mixed.schema)
+    return uniform.unionByName(folded)
 
 
 def assemble_messages(

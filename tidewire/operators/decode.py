@@ -275,3 +275,57 @@ def decode_layout(valid: DataFrame, types: list[int], fields: dict[str, Column],
     """Rows of the given types with the layout's typed columns."""
     rows = valid.filter(F.col("message_id").isin(types))
     return rows.select(*keep, *[c.alias(n) for n, c in fields.items()])
+
+
+# Columns of a decoded record, in table order.
+RECORD_COLUMNS = [
+    ("source_topic", "string"), ("source_partition", "int"), ("source_offset", "long"), ("arrival_ts", "timestamp"),
+    ("message_id", "int"), ("repeat_indicator", "int"), ("mmsi", "long"), ("latitude", "double"),
+    ("longitude", "double"), ("sog", "double"), ("cog", "double"), ("true_heading", "int"), ("nav_status", "int"),
+    ("rate_of_turn_raw", "int"), ("position_accuracy", "int"), ("utc_second", "int"), ("maneuver_indicator", "int"),
+    ("raim_flag", "boolean"), ("communication_state", "int"), ("imo_number", "long"), ("call_sign", "string"),
+    ("vessel_name", "string"), ("ship_type", "int"), ("dimension_to_bow", "int"), ("dimension_to_stern", "int"),
+    ("dimension_to_port", "int"), ("dimension_to_starboard", "int"), ("position_fix_type", "int"),
+    ("eta_month", "int"), ("eta_day", "int"), ("eta_hour", "int"), ("eta_minute", "int"), ("draught", "double"),
+    ("destination", "string"), ("dte_flag", "boolean"), ("cs_unit", "boolean"), ("display_flag", "boolean"),
+    ("dsc_flag", "boolean"), ("band_flag", "boolean"), ("message22_flag", "boolean"), ("assigned_mode", "boolean"),
+    ("part_number", "int"), ("vendor_id", "string"), ("unit_model_code", "int"), ("serial_number", "int"),
+    ("gnss_position_status", "boolean"), ("received_timestamp", "long"), ("source_station", "string"),
+    ("asm_dac", "int"), ("asm_fid", "int"), ("binary_data", "string"), ("safety_text", "string"),
+    ("type_of_aids_to_nav", "int"), ("off_position", "boolean"),
+]
+
+
+def to_records(valid: DataFrame, dgnss_divisor: float = 600000) -> DataFrame:
+    """Valid messages as decoded records: every layout's fields merged into
+    one wide row, null outside the message type's layout."""
+    per_column: dict[str, list[tuple[list[int], Column]]] = {}
+    for types, builder in LAYOUTS:
+        fields = builder(dgnss_divisor) if builder is dgnss_fields else builder()
+        for name, expr in fields.items():
+            per_column.setdefault(name, []).append((types, expr))
+    base = {
+        "source_topic": F.col("source_topic"),
+        "source_partition": F.col("partition"),
+        "source_offset": F.col("offset"),
+        "arrival_ts": F.col("arrival_ts"),
+        "message_id": F.col("message_id"),
+        "repeat_indicator": F.col("repeat_indicator"),
+        "mmsi": F.col("mmsi"),
+        "received_timestamp": F.col("received_timestamp"),
+        "source_station": F.col("source_station"),
+    }
+    cols = []
+    mid = F.col("message_id")
+    for name, typ in RECORD_COLUMNS:
+        if name in base:
+            expr = base[name]
+        elif name in per_column:
+            choices = per_column[name]
+            expr = F.when(mid.isin(choices[0][0]), choices[0][1])
+            for types, e in choices[1:]:
+                expr = expr.when(mid.isin(types), e)
+        else:
+            expr = F.lit(None)
+        cols.append(expr.cast(typ).alias(name))
+    return valid.select(*cols)

@@ -1,0 +1,25 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup side (rows) shipped to every executor; larger sides shuffle.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def lookup_join(
+    big: DataFrame,
+    small: DataFrame,
+    on: str | list[str] | Column,
+    how: str = "left",
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join ``big`` with a lookup table, broadcasting it only when its row
+    count is proven to be at most ``max_broadcast_rows``; otherwise both sides
+    shuffle on the join key (and adaptive execution may still pick a
+    broadcast from runtime sizes)."""
+    if small.count() <= max_broadcast_rows:
+        small = F.broadcast(small)
+    return big.join(small, on, how)

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +37,7 @@ def ordered_scan(
     bucket: str,
     *,
     previous: Mapping[str, Column] | None = None,
+    following: Mapping[str, Column] | None = None,
     running_sum: Mapping[str, Column] | None = None,
     running_max: Mapping[str, Column] | None = None,
 ) -> DataFrame:
@@ -43,12 +45,17 @@ def ordered_scan(
 
     * ``previous``: ``name -> expr``; ``name`` is the value of ``expr`` on the
       row just before this one in its key (null for the key's first row).
+    * ``following``: the same for the row just after this one.
     * ``running_sum`` / ``running_max``: ``name`` is the sum / max of
       ``expr`` over this row and every earlier row of its key.
 
     ``keys`` must be non-null and ``bucket`` non-decreasing along ``order``.
+
+    The input is read twice (window and summaries), so it is persisted
+    (memory, spilling to disk); lost blocks are recomputed from lineage.
     """
     previous = dict(previous or {})
+    following = dict(following or {})
     running_sum = dict(running_sum or {})
     running_max = dict(running_max or {})
     part = [*keys, bucket]
@@ -56,10 +63,16 @@ def ordered_scan(
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     value_cols = {f"{_TMP}v_{n}": e for n, e in {**running_sum, **running_max}.items()}
-    out = df.withColumns(value_cols) if value_cols else df
     if previous:
-        out = out.withColumn(f"{_TMP}vals", F.struct(*[e.alias(n) for n, e in previous.items()]))
+        value_cols[f"{_TMP}vals"] = F.struct(*[e.alias(n) for n, e in previous.items()])
+    if following:
+        value_cols[f"{_TMP}fvals"] = F.struct(*[e.alias(n) for n, e in following.items()])
+    base = (df.withColumns(value_cols) if value_cols else df).persist(StorageLevel.MEMORY_AND_DISK)
+    out = base
+    if previous:
         out = out.withColumn(f"{_TMP}lag", F.lag(f"{_TMP}vals").over(w))
+    if following:
+        out = out.withColumn(f"{_TMP}lead", F.lead(f"{_TMP}fvals").over(w))
     for n in running_sum:
         out = out.withColumn(f"{_TMP}in_{n}", F.sum(f"{_TMP}v_{n}").over(upto))
     for n in running_max:
@@ -68,14 +81,18 @@ def ordered_scan(
     aggs = []
     if previous:
         aggs.append(F.max_by(f"{_TMP}vals", F.struct(*order)).alias(f"{_TMP}last"))
+    if following:
+        aggs.append(F.min_by(f"{_TMP}fvals", F.struct(*order)).alias(f"{_TMP}first"))
     aggs += [F.sum(f"{_TMP}v_{n}").alias(f"{_TMP}tot_{n}") for n in running_sum]
     aggs += [F.max(f"{_TMP}v_{n}").alias(f"{_TMP}tot_{n}") for n in running_max]
-    summary = out.groupBy(*part).agg(*aggs)
+    summary = base.groupBy(*part).agg(*aggs)
     ws = Window.partitionBy(*keys).orderBy(bucket)
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
     carries = []
     if previous:
         carries.append(F.lag(f"{_TMP}last").over(ws).alias(f"{_TMP}carry"))
+    if following:
+        carries.append(F.lead(f"{_TMP}first").over(ws).alias(f"{_TMP}fcarry"))
     carries += [F.sum(f"{_TMP}tot_{n}").over(before).alias(f"{_TMP}c_{n}") for n in running_sum]
     carries += [F.max(f"{_TMP}tot_{n}").over(before).alias(f"{_TMP}c_{n}") for n in running_max]
     summary = summary.select(*part, *carries)
@@ -84,6 +101,8 @@ def ordered_scan(
     new_cols: dict[str, Column] = {}
     if previous:
         new_cols[f"{_TMP}prev"] = F.coalesce(F.col(f"{_TMP}lag"), F.col(f"{_TMP}carry"))
+    if following:
+        new_cols[f"{_TMP}next"] = F.coalesce(F.col(f"{_TMP}lead"), F.col(f"{_TMP}fcarry"))
     for n in running_sum:
         new_cols[n] = F.col(f"{_TMP}in_{n}") + F.coalesce(F.col(f"{_TMP}c_{n}"), F.lit(0))
     for n in running_max:
@@ -91,4 +110,6 @@ def ordered_scan(
     out = out.withColumns(new_cols)
     if previous:
         out = out.withColumns({n: F.col(f"{_TMP}prev")[n] for n in previous})
+    if following:
+        out = out.withColumns({n: F.col(f"{_TMP}next")[n] for n in following})
     return out.drop(*[c for c in out.columns if c.startswith(_TMP)])
