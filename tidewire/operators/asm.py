@@ -87,7 +87,7 @@ def asm_route(records: DataFrame) -> DataFrame:
     return route.select(*ASM_COORDS, "mmsi", "asm_type", uint(_data_hex(), 0, 10).cast("int").alias("route_type"))
 
 
-def asm_json(records: DataFrame) -> Column:
+def asm_json() -> Column:
     """JSON text of the decoded application data (nulls kept), or null."""
     weather = F.struct(F.lit("meteo").alias("asm_type"), *[c.alias(n) for n, c in weather_readings().items()])
     route = F.struct(F.lit("route_suggestion").alias("asm_type"), uint(_data_hex(), 0, 10).cast("int").alias("route_type"))

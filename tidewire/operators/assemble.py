@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tidewire.functions.fence import fence
 from tidewire.operators.lines import ARRIVAL_ORDER, tag_columns, with_header, with_sentence, with_sentence_facts
 from tidewire.operators.scan import ordered_scan, time_bucket
+from tidewire.session import materialize
 
 FRAGMENT_KEY = ["source_topic", "channel", "seq_id"]
 MESSAGE_COORDS = ["source_topic", "partition", "offset", "arrival_ts"]
@@ -43,7 +44,7 @@ def annotate_lines(cleaned: DataFrame, verify_checksum: bool = True) -> DataFram
     return fence(facts).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _line_struct() -> Column:
+def line_struct() -> Column:
     return F.struct(
         F.col("num"),
         F.col("_pos"),
@@ -77,6 +78,25 @@ def _mixed_fold(pdf: pd.DataFrame) -> pd.DataFrame:
     return pdf
 
 
+def message_columns(lines: str) -> list[Column]:
+    """Message-level columns from an array of line structs in message order
+    (fields as built by ``line_struct``)."""
+    n = F.size(lines)
+    nums_ok = F.transform(lines, lambda x: x["num"]) == F.sequence(F.lit(1), n)
+    totals_ok = F.forall(lines, lambda x: x["total"] == n)
+    return [
+        F.transform(lines, lambda x: x["line"]).alias("lines"),
+        n.alias("n_lines"),
+        F.exists(lines, lambda x: ~x["well_formed"]).alias("bad_sentence"),
+        F.exists(lines, lambda x: ~x["checksum_ok"]).alias("bad_checksum"),
+        (~(nums_ok & totals_ok)).alias("bad_fragments"),
+        F.array_join(F.transform(lines, lambda x: x["payload"]), "").alias("payload"),
+        F.element_at(lines, -1)["fill"].alias("fill"),
+        F.element_at(lines, 1)["received_timestamp"].alias("received_timestamp"),
+        F.element_at(lines, 1)["source_station"].alias("source_station"),
+    ]
+
+
 def fragment_sessions(frags: DataFrame, ttl_seconds: int, bucket_seconds: int) -> DataFrame:
     """Fragments with ``_pos`` (arrival index in key), ``_sess`` and ``_idx``."""
     frags = frags.withColumn("_bucket", time_bucket(F.col("arrival_ts"), bucket_seconds)).withColumn(
@@ -94,7 +114,7 @@ def fragment_sessions(frags: DataFrame, ttl_seconds: int, bucket_seconds: int) -
     frags = ordered_scan(
         frags, FRAGMENT_KEY, ARRIVAL_ORDER, "_bucket", running_max={"_sess": F.when(starts, F.col("_pos"))}
     )
-    return frags.withColumn("_idx", F.col("_pos") - F.col("_sess")).persist(StorageLevel.MEMORY_AND_DISK)
+    return materialize(frags.withColumn("_idx", F.col("_pos") - F.col("_sess")))
 
 
 def _assign_messages(frags: DataFrame) -> DataFrame:
@@ -147,24 +167,10 @@ def assemble_messages(
     frags = _assign_messages(frags)
     grouped = frags.filter(F.col("_msg_end").isNotNull()).groupBy(*FRAGMENT_KEY, "_sess", "_msg_end")
     msgs = grouped.agg(
-        F.array_sort(F.collect_list(_line_struct())).alias("_ls"),
+        F.array_sort(F.collect_list(line_struct())).alias("_ls"),
         F.max_by(F.struct(*MESSAGE_COORDS), F.col("_pos")).alias("_c"),
     )
-    n = F.size("_ls")
-    nums_ok = F.transform("_ls", lambda x: x["num"]) == F.sequence(F.lit(1), n)
-    totals_ok = F.forall("_ls", lambda x: x["total"] == n)
-    assembled = msgs.select(
-        *[F.col("_c")[c].alias(c) for c in MESSAGE_COORDS],
-        F.transform("_ls", lambda x: x["line"]).alias("lines"),
-        n.alias("n_lines"),
-        F.exists("_ls", lambda x: ~x["well_formed"]).alias("bad_sentence"),
-        F.exists("_ls", lambda x: ~x["checksum_ok"]).alias("bad_checksum"),
-        (~(nums_ok & totals_ok)).alias("bad_fragments"),
-        F.array_join(F.transform("_ls", lambda x: x["payload"]), "").alias("payload"),
-        F.element_at("_ls", -1)["fill"].alias("fill"),
-        F.element_at("_ls", 1)["received_timestamp"].alias("received_timestamp"),
-        F.element_at("_ls", 1)["source_station"].alias("source_station"),
-    )
+    assembled = msgs.select(*[F.col("_c")[c].alias(c) for c in MESSAGE_COORDS], *message_columns("_ls"))
     leftovers = frags.filter(F.col("_msg_end").isNull()).select(
         "source_topic",
         "partition",

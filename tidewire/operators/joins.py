@@ -9,17 +9,24 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 2_000_000
 
 
+def proven_small(small: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether a lookup table's row count is at most ``max_broadcast_rows``."""
+    return small.count() <= max_broadcast_rows
+
+
 def lookup_join(
     big: DataFrame,
     small: DataFrame,
     on: str | list[str] | Column,
     how: str = "left",
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    small_known: bool | None = None,
 ) -> DataFrame:
     """Join ``big`` with a lookup table, broadcasting it only when its row
     count is proven to be at most ``max_broadcast_rows``; otherwise both sides
     shuffle on the join key (and adaptive execution may still pick a
     broadcast from runtime sizes)."""
-    if small.count() <= max_broadcast_rows:
+    is_small = proven_small(small, max_broadcast_rows) if small_known is None else small_known
+    if is_small:
         small = F.broadcast(small)
     return big.join(small, on, how)

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewire.operators.joins import lookup_join
+from pyspark import StorageLevel
+
+from tidewire.operators.joins import lookup_join, proven_small
 
 # Codes that make a record unusable; any other code is a warning.
 ERROR_CODES = ["MSG_ID_CONST", "MMSI_FORMAT", "MMSI_RANGE", "LAT_RANGE", "LON_RANGE"]
@@ -36,10 +38,16 @@ def code_tables(rules: DataFrame) -> DataFrame:
 
 
 def with_enum_flags(records: DataFrame, codes: DataFrame) -> DataFrame:
-    """Add ``_known_<column>``: true when the column's value is in its enum."""
+    """Add ``_known_<column>``: true when the column's value is in its enum.
+
+    The expanded code table is materialized and its size checked once; each
+    enum's codes are then joined (broadcast when the check allows).
+    """
+    codes = codes.persist(StorageLevel.MEMORY_AND_DISK)
+    small = proven_small(codes)
     for column, enum in ENUM_COLUMNS.items():
         known = codes.filter(F.col("enum_name") == enum).select(F.col("code").alias(f"_code_{column}"))
-        records = lookup_join(records, known, records[column] == known[f"_code_{column}"], "left")
+        records = lookup_join(records, known, records[column] == known[f"_code_{column}"], "left", small_known=small)
         records = records.withColumn(f"_known_{column}", F.col(f"_code_{column}").isNotNull()).drop(
             f"_code_{column}"
         )

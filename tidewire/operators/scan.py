@@ -18,10 +18,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewire.session import materialize
+
 _TMP = "__scan_"
 
 
@@ -51,8 +52,8 @@ def ordered_scan(
 
     ``keys`` must be non-null and ``bucket`` non-decreasing along ``order``.
 
-    The input is read twice (window and summaries), so it is persisted
-    (memory, spilling to disk); lost blocks are recomputed from lineage.
+    The input is read twice (window and summaries), so it is materialized
+    once in the checkpoint folder (``session.materialize``).
     """
     previous = dict(previous or {})
     following = dict(following or {})
@@ -67,7 +68,7 @@ def ordered_scan(
         value_cols[f"{_TMP}vals"] = F.struct(*[e.alias(n) for n, e in previous.items()])
     if following:
         value_cols[f"{_TMP}fvals"] = F.struct(*[e.alias(n) for n, e in following.items()])
-    base = (df.withColumns(value_cols) if value_cols else df).persist(StorageLevel.MEMORY_AND_DISK)
+    base = materialize(df.withColumns(value_cols) if value_cols else df)
     out = base
     if previous:
         out = out.withColumn(f"{_TMP}lag", F.lag(f"{_TMP}vals").over(w))

@@ -19,11 +19,13 @@ from tidewire.operators import curate as C
 from tidewire.operators import decode as D
 from tidewire.operators import pairing as P
 from tidewire.operators import quality as Q
+from tidewire.operators import deadletters as DL
 from tidewire.operators.identity import vessel_identity_groups as identity_groups
 from tidewire.operators.lines import drop_blank_lines as blank_filter
 from tidewire.operators.lines import distinct_lines, fragment_headers as headers_of, normalize_lines as normalize
 from tidewire.operators.lines import tag_blocks as tags_of
 from tidewire.operators.shiptype import ship_type_inference as infer_ship_types
+from tidewire.plans import bronze as B
 from tidewire.plans.feed import build_feed
 from tidewire.session import checkpoint_root, fresh_subdir
 from tidewire.sources import sinks as S
@@ -441,3 +443,41 @@ def write_bronze_hourly(spark: SparkSession, base_dir: str, destination: str | N
     S.write_hourly_parquet(graded, dest)
     back = S.read_hourly_parquet(spark, dest, graded.schema)
     return back.select(*C.COORDS, "message_id", "mmsi", "record_quality", "violations", "year", "month", "day", "hour")
+
+
+def dead_letter_error_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Published dead letters per topic, day and error, each letter once."""
+    return DL.dead_letter_error_mix(read_table(spark, base_dir, "dead_letter_log"))
+
+
+def replay_dead_letters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Earlier dead letters re-checked with today's parser."""
+    report, _ = DL.replay_dead_letters(read_table(spark, base_dir, "dead_letter_log"))
+    return report
+
+
+def replayed_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dead letters that decode now, as graded records ready for the sinks."""
+    _, classified = DL.replay_dead_letters(read_table(spark, base_dir, "dead_letter_log"))
+    valid = D.valid_messages(classified).withColumn("partition", F.lit(0)).withColumn("offset", F.col("dlq_offset"))
+    return Q.grade_records(D.to_records(valid), _codes(spark, base_dir))
+
+
+def bronze_batch(spark: SparkSession, base_dir: str, destination: str | None = None) -> DataFrame:
+    """Run the main job over the raw lines and return the graded records it
+    wrote to hourly Parquet (its JSON and dead-letter outputs sit beside)."""
+    outputs = B.bronze(_lines(spark, base_dir), read_table(spark, base_dir, "code_rules"))
+    dest = destination or fresh_subdir(checkpoint_root(spark), "bronze-batch")
+    paths = B.fan_out(outputs, dest)
+    return S.read_hourly_parquet(spark, paths["bronze"], outputs.records.schema)
+
+
+def fan_out(spark: SparkSession, base_dir: str, destination: str | None = None,
+            publish_topics: bool = True) -> DataFrame:
+    """Run the main job's fan-out and report rows written per output."""
+    outputs = B.bronze(_lines(spark, base_dir), read_table(spark, base_dir, "code_rules"))
+    dest = destination or fresh_subdir(checkpoint_root(spark), "fan-out")
+    paths = B.fan_out(outputs, dest, publish_topics)
+    counts = [(name, spark.read.parquet(p).count() if name == "bronze" else spark.read.text(p).count())
+              for name, p in paths.items()]
+    return spark.createDataFrame(counts, "output string, rows long")

@@ -61,3 +61,15 @@ def fresh_subdir(root: str, name: str) -> str:
     import uuid
 
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and return a
+    DataFrame reading it back.
+
+    Used where a stage's result is read by more than one branch: it runs
+    once, later plans start from a small leaf instead of repeating the whole
+    lineage, and the files survive the loss of the executors that made them.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
