@@ -40,8 +40,8 @@ def annotate_lines(cleaned: DataFrame, verify_checksum: bool = True) -> DataFram
     """
     out = with_header(with_sentence(cleaned))
     out = out.withColumns(tag_columns(F.col("line"), F.col("arrival_ts")))
-    facts = with_sentence_facts(out, verify_checksum=verify_checksum).drop("_sentence")
-    return fence(facts).persist(StorageLevel.MEMORY_AND_DISK)
+    facts = fence(with_sentence_facts(out, verify_checksum=verify_checksum).drop("_sentence"))
+    return facts if facts.isStreaming else facts.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def line_struct() -> Column:

@@ -31,6 +31,7 @@ from tidewire.session import checkpoint_root, fresh_subdir
 from tidewire.sources import sinks as S
 from tidewire.sources.tables import read_table
 from tidewire.sources.topics import DEFAULT_TOPICS, ingest_topics as topics_to_lines
+from tidewire.streaming import jobs as SJ
 
 DECODE_KEY = ["source_topic", "partition", "offset"]
 
@@ -481,3 +482,46 @@ def fan_out(spark: SparkSession, base_dir: str, destination: str | None = None,
     counts = [(name, spark.read.parquet(p).count() if name == "bronze" else spark.read.text(p).count())
               for name, p in paths.items()]
     return spark.createDataFrame(counts, "output string, rows long")
+
+
+# ---- streaming jobs, run over a replay of the tables --------------------------
+
+
+def assemble_fragments_stream(spark: SparkSession, base_dir: str, slices: int = 4) -> DataFrame:
+    """Fragment reassembly as a stream with checkpointed buffers."""
+    return SJ.run_assemble_fragments(spark, _lines(spark, base_dir), slices)
+
+
+def pair_static_parts_stream(spark: SparkSession, base_dir: str, slices: int = 4) -> DataFrame:
+    """Class B static parts merged continuously with checkpointed held parts."""
+    return SJ.run_merge_static_parts(spark, _reports(spark, base_dir), slices)
+
+
+def dedup_reports_stream(spark: SparkSession, base_dir: str, slices: int = 4) -> DataFrame:
+    """Repeated receptions dropped continuously with bounded state."""
+    return SJ.run_dedup_reports(spark, _reports(spark, base_dir), slices)
+
+
+def ingest_topics_stream(spark: SparkSession, base_dir: str, slices: int = 4) -> DataFrame:
+    """Source topic records read continuously into raw lines, exactly once."""
+    return SJ.run_ingest_topics(spark, read_table(spark, base_dir, "ais_topic_records"), slices)
+
+
+def upsert_gold_stream(spark: SparkSession, base_dir: str, slices: int = 4) -> DataFrame:
+    """The gold position table kept current from a stream of decoded records."""
+    return SJ.run_upsert_gold(
+        spark, _reports(spark, base_dir), read_table(spark, base_dir, "gold_positions"),
+        read_table(spark, base_dir, "code_rules"), slices,
+    )
+
+
+def station_hourly_counts_stream(spark: SparkSession, base_dir: str, slices: int = 4) -> DataFrame:
+    """Records and distinct vessels per station and event hour, kept current."""
+    return SJ.run_station_hourly_counts(spark, _reports(spark, base_dir), slices)
+
+
+def bronze_stream(spark: SparkSession, base_dir: str, slices: int = 4) -> DataFrame:
+    """The main job running continuously over the source topics."""
+    return SJ.run_bronze_stream(
+        spark, read_table(spark, base_dir, "ais_topic_records"), read_table(spark, base_dir, "code_rules"), slices
+    )

@@ -108,6 +108,8 @@ def read_snapshot(spark: SparkSession, table_root: str) -> DataFrame:
     root = table_root.rstrip("/")
     hpath = spark._jvm.org.apache.hadoop.fs.Path
     fs = hpath(root).getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(hpath(root)):
+        raise FileNotFoundError(f"no table under {root}")
     names = sorted(st.getPath().getName() for st in fs.listStatus(hpath(root)))
     pointers = [n for n in names if n.startswith("_SNAPSHOT_")]
     if not pointers:
