@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +42,7 @@ def ordered_scan(
     following: Mapping[str, Column] | None = None,
     running_sum: Mapping[str, Column] | None = None,
     running_max: Mapping[str, Column] | None = None,
+    cut_lineage: bool = False,
 ) -> DataFrame:
     """Add scan columns computed over each key in ``order``.
 
@@ -52,8 +54,10 @@ def ordered_scan(
 
     ``keys`` must be non-null and ``bucket`` non-decreasing along ``order``.
 
-    The input is read twice (window and summaries), so it is materialized
-    once in the checkpoint folder (``session.materialize``).
+    The input is read twice (window and summaries), so it is persisted
+    (memory, spilling to disk); with ``cut_lineage`` it is instead written
+    once to the checkpoint folder (``session.materialize``), which also
+    keeps the plans of long scan chains small.
     """
     previous = dict(previous or {})
     following = dict(following or {})
@@ -68,7 +72,8 @@ def ordered_scan(
         value_cols[f"{_TMP}vals"] = F.struct(*[e.alias(n) for n, e in previous.items()])
     if following:
         value_cols[f"{_TMP}fvals"] = F.struct(*[e.alias(n) for n, e in following.items()])
-    base = materialize(df.withColumns(value_cols) if value_cols else df)
+    base = df.withColumns(value_cols) if value_cols else df
+    base = materialize(base) if cut_lineage else base.persist(StorageLevel.MEMORY_AND_DISK)
     out = base
     if previous:
         out = out.withColumn(f"{_TMP}lag", F.lag(f"{_TMP}vals").over(w))
