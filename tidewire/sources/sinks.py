@@ -48,21 +48,28 @@ def hour_partitions(records: DataFrame) -> DataFrame:
     return records.withColumns(partition_values(record_time(F.col("received_timestamp"), F.col("arrival_ts"))))
 
 
-def write_hourly_parquet(records: DataFrame, destination: str, batch_id: int | None = None) -> None:
+def write_hourly_parquet(records: DataFrame, destination: str, batch_id: int | None = None,
+                         max_records_per_file: int = 5_000_000) -> None:
     """Snappy Parquet under ``year=/month=/day=/hour=`` folders.
 
     A batch job replaces the destination, so a re-run never duplicates rows.
     A micro-batch writes below a ``batch=<id>`` level and replaces only that
     batch's folders (dynamic partition overwrite), so a replayed batch
-    overwrites its own earlier attempt.  Rows are clustered by hour first so
-    each task writes few files.
+    overwrites its own earlier attempt.
+
+    Rows are not shuffled by hour (one busy hour would land in one task);
+    each task sorts its own rows by hour and writes one file per hour it
+    holds, capped at ``max_records_per_file`` rows.
     """
     rows = hour_partitions(records)
     parts = list(HOUR_COLUMNS)
     if batch_id is not None:
         rows = rows.withColumn("batch", F.lit(int(batch_id)))
         parts.append("batch")
-    writer = rows.repartition(*parts).write.option("compression", "snappy").partitionBy(*parts)
+    writer = (
+        rows.sortWithinPartitions(*parts).write.option("compression", "snappy")
+        .option("maxRecordsPerFile", max_records_per_file).partitionBy(*parts)
+    )
     if batch_id is None:
         writer.mode("overwrite").parquet(destination)
     else:
