@@ -91,3 +91,57 @@ def nmea_checksum(body: Column) -> Column:
     """XOR of the characters of ``body`` (the text between '!' and '*')."""
     codes = F.transform(F.split(body, ""), lambda c: F.ascii(c))
     return F.aggregate(codes, F.lit(0), lambda acc, x: acc.bitwiseXOR(x))
+
+
+# Numeric fields are read from the payload's first WORDS 60-bit words, which
+# are unpacked once per message (``with_payload_words``); a field is then
+# shifts and masks on one or two of them, with no string work per field.
+WORD_BITS = 60
+WORD_DIGITS = WORD_BITS // 4
+WORDS = 8
+
+
+def with_payload_words(df, hexcol: str = "_hex", prefix: str = "_w"):
+    """Add ``<prefix>0`` .. ``<prefix>7``: the payload's bits 60k..60k+59 as
+    longs (null past the end of the payload)."""
+    hx = F.col(hexcol)
+    words = {
+        f"{prefix}{k}": F.when(
+            F.length(hx) > k * WORD_DIGITS,
+            F.conv(F.rpad(F.substring(hx, k * WORD_DIGITS + 1, WORD_DIGITS), WORD_DIGITS, "0"), 16, 10).cast("long"),
+        )
+        for k in range(WORDS)
+    }
+    return df.withColumns(words)
+
+
+def word_uint(offset: int, width: int, prefix: str = "_w") -> Column:
+    """Unsigned field from the unpacked words (``offset + width`` <= 480)."""
+    k, start = divmod(offset, WORD_BITS)
+    if start + width <= WORD_BITS:
+        value = F.shiftright(F.col(f"{prefix}{k}"), WORD_BITS - start - width)
+        return value.bitwiseAND(F.lit((1 << width) - 1))
+    high_bits = WORD_BITS - start
+    low_bits = width - high_bits
+    high = F.col(f"{prefix}{k}").bitwiseAND(F.lit((1 << high_bits) - 1))
+    low = F.shiftright(F.col(f"{prefix}{k + 1}"), WORD_BITS - low_bits)
+    return F.shiftleft(high, low_bits).bitwiseOR(low)
+
+
+def word_sint(offset: int, width: int, prefix: str = "_w") -> Column:
+    u = word_uint(offset, width, prefix)
+    return F.when(u >= (1 << (width - 1)), u - (1 << width)).otherwise(u)
+
+
+def word_bit(offset: int, prefix: str = "_w") -> Column:
+    return word_uint(offset, 1, prefix) == 1
+
+
+def word_text(offset: int, chars: int, prefix: str = "_w") -> Column:
+    """Fixed-length six-bit text from the unpacked words, padding kept."""
+
+    def char(i: int) -> Column:
+        v = word_uint(offset + 6 * i, 6, prefix)
+        return F.call_function("chr", F.when(v < 32, v + 64).otherwise(v))
+
+    return F.concat(*[char(i) for i in range(chars)])

@@ -134,6 +134,10 @@ def _assign_messages(frags: DataFrame) -> DataFrame:
     uniform = uniform.withColumn(
         "_msg_end", F.when((chunk + 1) * size <= F.col("_sn"), chunk * size + size - 1).cast("long")
     )
+    # Sessions mixing totals are rare (junk headers); when there are none the
+    # plan stays free of Python.  The check reads the small session table.
+    if sessions.filter(F.col("_tmin") != F.col("_tmax")).limit(1).count() == 0:
+        return uniform
     mixed = frags.filter(F.col("_tmin") != F.col("_tmax")).withColumn("_msg_end", F.lit(None).cast("long"))
     folded = mixed.groupBy(*skey).applyInPandas(_mixed_fold, mixed.schema)
     return uniform.unionByName(folded)

@@ -17,7 +17,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.functions.fence import fence
-from tidewire.functions.payload import LEGAL_PAYLOAD, bit, bit_length, hex_bytes, payload_hex, sint, sixbit_text, uint
+from tidewire.functions.payload import (
+    LEGAL_PAYLOAD,
+    bit_length,
+    hex_bytes,
+    payload_hex,
+    sixbit_text,
+    with_payload_words,
+    word_bit,
+    word_sint,
+    word_text,
+    word_uint,
+)
 from tidewire.functions.text import clean_name, strip_trailing_at
 
 # Minimum payload bits per message type: the end of the last field decoded.
@@ -40,7 +51,7 @@ def _bits() -> Column:
 
 
 def _min_bits(msg_type: Column) -> Column:
-    expr = F.when(msg_type == 24, F.when(uint(_hx(), 38, 2) == 0, MIN_BITS_24A).otherwise(MIN_BITS_24B))
+    expr = F.when(msg_type == 24, F.when(word_uint(38, 2) == 0, MIN_BITS_24A).otherwise(MIN_BITS_24B))
     for t, n in MIN_BITS.items():
         expr = expr.when(msg_type == t, n)
     return expr.otherwise(MIN_BITS_OTHER)
@@ -52,7 +63,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     out = messages.withColumn("_hex", payload_hex(payload)).withColumn(
         "bit_length", bit_length(payload, F.col("fill")).cast("int")
     )
-    msg_type = uint(_hx(), 0, 6).cast("int")
+    msg_type = word_uint(0, 6).cast("int")
     error = (
         F.when(F.col("bad_sentence"), "BAD_SENTENCE")
         .when(F.col("bad_checksum"), "BAD_CHECKSUM")
@@ -61,12 +72,12 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         .when((msg_type < 1) | (msg_type > 27), "UNKNOWN_TYPE")
         .when(_bits() < _min_bits(msg_type), "SHORT_PAYLOAD")
     )
-    return fence(out).withColumns(
+    return fence(with_payload_words(out)).withColumns(
         {
             "error": error,
             "message_id": msg_type,
-            "repeat_indicator": uint(_hx(), 6, 2).cast("int"),
-            "mmsi": uint(_hx(), 8, 30),
+            "repeat_indicator": word_uint(6, 2).cast("int"),
+            "mmsi": word_uint(8, 30),
         }
     )
 
@@ -75,6 +86,9 @@ def valid_messages(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("error").isNull())
 
 
+WORD_COLUMNS = [f"_w{k}" for k in range(8)]
+
+
 def dead_letters(classified: DataFrame) -> DataFrame:
     """One row per failed message: time (ms), topic, reason and its lines."""
     return classified.filter(F.col("error").isNotNull()).select(
@@ -110,42 +124,42 @@ def _tenths(raw: Column) -> Column:
 
 def class_a_fields() -> dict[str, Column]:
     return {
-        "nav_status": uint(_hx(), 38, 4).cast("int"),
-        "rate_of_turn_raw": sint(_hx(), 42, 8).cast("int"),
-        "sog": _tenths(uint(_hx(), 50, 10)),
-        "position_accuracy": uint(_hx(), 60, 1).cast("int"),
-        "longitude": _deg(sint(_hx(), 61, 28), 600000),
-        "latitude": _deg(sint(_hx(), 89, 27), 600000),
-        "cog": _tenths(uint(_hx(), 116, 12)),
-        "true_heading": uint(_hx(), 128, 9).cast("int"),
-        "utc_second": uint(_hx(), 137, 6).cast("int"),
-        "maneuver_indicator": uint(_hx(), 143, 2).cast("int"),
-        "raim_flag": bit(_hx(), 148),
+        "nav_status": word_uint(38, 4).cast("int"),
+        "rate_of_turn_raw": word_sint(42, 8).cast("int"),
+        "sog": _tenths(word_uint(50, 10)),
+        "position_accuracy": word_uint(60, 1).cast("int"),
+        "longitude": _deg(word_sint(61, 28), 600000),
+        "latitude": _deg(word_sint(89, 27), 600000),
+        "cog": _tenths(word_uint(116, 12)),
+        "true_heading": word_uint(128, 9).cast("int"),
+        "utc_second": word_uint(137, 6).cast("int"),
+        "maneuver_indicator": word_uint(143, 2).cast("int"),
+        "raim_flag": word_bit(148),
     }
 
 
 def base_station_fields() -> dict[str, Column]:
-    return {"longitude": _deg(sint(_hx(), 79, 28), 600000), "latitude": _deg(sint(_hx(), 107, 27), 600000)}
+    return {"longitude": _deg(word_sint(79, 28), 600000), "latitude": _deg(word_sint(107, 27), 600000)}
 
 
 def static_voyage_fields() -> dict[str, Column]:
     return {
-        "imo_number": uint(_hx(), 40, 30),
-        "call_sign": clean_name(sixbit_text(_hx(), 70, 7)),
-        "vessel_name": clean_name(sixbit_text(_hx(), 112, 20)),
-        "ship_type": uint(_hx(), 232, 8).cast("int"),
-        "dimension_to_bow": uint(_hx(), 240, 9).cast("int"),
-        "dimension_to_stern": uint(_hx(), 249, 9).cast("int"),
-        "dimension_to_port": uint(_hx(), 258, 6).cast("int"),
-        "dimension_to_starboard": uint(_hx(), 264, 6).cast("int"),
-        "position_fix_type": uint(_hx(), 270, 4).cast("int"),
-        "eta_month": uint(_hx(), 274, 4).cast("int"),
-        "eta_day": uint(_hx(), 278, 5).cast("int"),
-        "eta_hour": uint(_hx(), 283, 5).cast("int"),
-        "eta_minute": uint(_hx(), 288, 6).cast("int"),
-        "draught": _tenths(uint(_hx(), 294, 8)),
-        "destination": clean_name(sixbit_text(_hx(), 302, 20)),
-        "dte_flag": uint(_hx(), 422, 1) == 0,
+        "imo_number": word_uint(40, 30),
+        "call_sign": clean_name(word_text(70, 7)),
+        "vessel_name": clean_name(word_text(112, 20)),
+        "ship_type": word_uint(232, 8).cast("int"),
+        "dimension_to_bow": word_uint(240, 9).cast("int"),
+        "dimension_to_stern": word_uint(249, 9).cast("int"),
+        "dimension_to_port": word_uint(258, 6).cast("int"),
+        "dimension_to_starboard": word_uint(264, 6).cast("int"),
+        "position_fix_type": word_uint(270, 4).cast("int"),
+        "eta_month": word_uint(274, 4).cast("int"),
+        "eta_day": word_uint(278, 5).cast("int"),
+        "eta_hour": word_uint(283, 5).cast("int"),
+        "eta_minute": word_uint(288, 6).cast("int"),
+        "draught": _tenths(word_uint(294, 8)),
+        "destination": clean_name(word_text(302, 20)),
+        "dte_flag": word_uint(422, 1) == 0,
     }
 
 
@@ -153,19 +167,19 @@ def binary_fields() -> dict[str, Column]:
     t6 = F.col("message_id") == 6
     start6, start8 = 88, 56
     return {
-        "asm_dac": F.when(t6, uint(_hx(), 72, 10)).otherwise(uint(_hx(), 40, 10)).cast("int"),
-        "asm_fid": F.when(t6, uint(_hx(), 82, 6)).otherwise(uint(_hx(), 50, 6)).cast("int"),
+        "asm_dac": F.when(t6, word_uint(72, 10)).otherwise(word_uint(40, 10)).cast("int"),
+        "asm_fid": F.when(t6, word_uint(82, 6)).otherwise(word_uint(50, 6)).cast("int"),
         "binary_data": F.when(t6, hex_bytes(_hx(), start6, _bits())).otherwise(hex_bytes(_hx(), start8, _bits())),
     }
 
 
 def sar_fields() -> dict[str, Column]:
-    lon = _deg(sint(_hx(), 61, 28), 600000)
-    lat = _deg(sint(_hx(), 89, 27), 600000)
+    lon = _deg(word_sint(61, 28), 600000)
+    lat = _deg(word_sint(89, 27), 600000)
     valid = lat.between(-90, 90) & lon.between(-180, 180)
     return {
-        "sog": uint(_hx(), 50, 10).cast("double"),
-        "cog": _tenths(uint(_hx(), 116, 12)),
+        "sog": word_uint(50, 10).cast("double"),
+        "cog": _tenths(word_uint(116, 12)),
         "longitude": F.when(valid, lon),
         "latitude": F.when(valid, lat),
     }
@@ -178,79 +192,79 @@ def safety_text_fields() -> dict[str, Column]:
 
 
 def dgnss_fields(divisor: float = 600000) -> dict[str, Column]:
-    return {"longitude": _deg(sint(_hx(), 40, 18), divisor), "latitude": _deg(sint(_hx(), 58, 17), divisor)}
+    return {"longitude": _deg(word_sint(40, 18), divisor), "latitude": _deg(word_sint(58, 17), divisor)}
 
 
 def class_b_fields() -> dict[str, Column]:
     return {
-        "sog": _tenths(uint(_hx(), 46, 10)),
-        "position_accuracy": uint(_hx(), 56, 1).cast("int"),
-        "longitude": _deg(sint(_hx(), 57, 28), 600000),
-        "latitude": _deg(sint(_hx(), 85, 27), 600000),
-        "cog": _tenths(uint(_hx(), 112, 12)),
-        "true_heading": uint(_hx(), 124, 9).cast("int"),
-        "utc_second": uint(_hx(), 133, 6).cast("int"),
-        "cs_unit": bit(_hx(), 141),
-        "display_flag": bit(_hx(), 142),
-        "dsc_flag": bit(_hx(), 143),
-        "band_flag": bit(_hx(), 144),
-        "message22_flag": bit(_hx(), 145),
-        "assigned_mode": bit(_hx(), 146),
-        "raim_flag": bit(_hx(), 147),
+        "sog": _tenths(word_uint(46, 10)),
+        "position_accuracy": word_uint(56, 1).cast("int"),
+        "longitude": _deg(word_sint(57, 28), 600000),
+        "latitude": _deg(word_sint(85, 27), 600000),
+        "cog": _tenths(word_uint(112, 12)),
+        "true_heading": word_uint(124, 9).cast("int"),
+        "utc_second": word_uint(133, 6).cast("int"),
+        "cs_unit": word_bit(141),
+        "display_flag": word_bit(142),
+        "dsc_flag": word_bit(143),
+        "band_flag": word_bit(144),
+        "message22_flag": word_bit(145),
+        "assigned_mode": word_bit(146),
+        "raim_flag": word_bit(147),
     }
 
 
 def class_b_extended_fields() -> dict[str, Column]:
     return {
-        "sog": _tenths(uint(_hx(), 46, 10)),
-        "position_accuracy": uint(_hx(), 56, 1).cast("int"),
-        "longitude": _deg(sint(_hx(), 57, 28), 600000),
-        "latitude": _deg(sint(_hx(), 85, 27), 600000),
-        "cog": _tenths(uint(_hx(), 112, 12)),
-        "true_heading": uint(_hx(), 124, 9).cast("int"),
-        "vessel_name": clean_name(sixbit_text(_hx(), 143, 20)),
-        "ship_type": uint(_hx(), 263, 8).cast("int"),
+        "sog": _tenths(word_uint(46, 10)),
+        "position_accuracy": word_uint(56, 1).cast("int"),
+        "longitude": _deg(word_sint(57, 28), 600000),
+        "latitude": _deg(word_sint(85, 27), 600000),
+        "cog": _tenths(word_uint(112, 12)),
+        "true_heading": word_uint(124, 9).cast("int"),
+        "vessel_name": clean_name(word_text(143, 20)),
+        "ship_type": word_uint(263, 8).cast("int"),
     }
 
 
 def nav_aid_fields() -> dict[str, Column]:
     return {
-        "type_of_aids_to_nav": uint(_hx(), 38, 5).cast("int"),
-        "vessel_name": clean_name(sixbit_text(_hx(), 43, 20)),
-        "position_accuracy": uint(_hx(), 163, 1).cast("int"),
-        "longitude": _deg(sint(_hx(), 164, 28), 600000),
-        "latitude": _deg(sint(_hx(), 192, 27), 600000),
-        "off_position": bit(_hx(), 259),
+        "type_of_aids_to_nav": word_uint(38, 5).cast("int"),
+        "vessel_name": clean_name(word_text(43, 20)),
+        "position_accuracy": word_uint(163, 1).cast("int"),
+        "longitude": _deg(word_sint(164, 28), 600000),
+        "latitude": _deg(word_sint(192, 27), 600000),
+        "off_position": word_bit(259),
     }
 
 
 def class_b_static_fields() -> dict[str, Column]:
-    part = uint(_hx(), 38, 2).cast("int")
+    part = word_uint(38, 2).cast("int")
     a = part == 0
     b = part != 0
     return {
         "part_number": part,
-        "vessel_name": F.when(a, clean_name(sixbit_text(_hx(), 40, 20))),
-        "ship_type": F.when(b, uint(_hx(), 40, 8).cast("int")),
-        "vendor_id": F.when(b, sixbit_text(_hx(), 48, 7)),
-        "call_sign": F.when(b, clean_name(sixbit_text(_hx(), 90, 7))),
-        "dimension_to_bow": F.when(b, uint(_hx(), 132, 9).cast("int")),
-        "dimension_to_stern": F.when(b, uint(_hx(), 141, 9).cast("int")),
-        "dimension_to_port": F.when(b, uint(_hx(), 150, 6).cast("int")),
-        "dimension_to_starboard": F.when(b, uint(_hx(), 156, 6).cast("int")),
+        "vessel_name": F.when(a, clean_name(word_text(40, 20))),
+        "ship_type": F.when(b, word_uint(40, 8).cast("int")),
+        "vendor_id": F.when(b, word_text(48, 7)),
+        "call_sign": F.when(b, clean_name(word_text(90, 7))),
+        "dimension_to_bow": F.when(b, word_uint(132, 9).cast("int")),
+        "dimension_to_stern": F.when(b, word_uint(141, 9).cast("int")),
+        "dimension_to_port": F.when(b, word_uint(150, 6).cast("int")),
+        "dimension_to_starboard": F.when(b, word_uint(156, 6).cast("int")),
     }
 
 
 def long_range_fields() -> dict[str, Column]:
     return {
-        "position_accuracy": uint(_hx(), 38, 1).cast("int"),
-        "raim_flag": bit(_hx(), 39),
-        "nav_status": uint(_hx(), 40, 4).cast("int"),
-        "longitude": _deg(sint(_hx(), 44, 18), 600),
-        "latitude": _deg(sint(_hx(), 62, 17), 600),
-        "sog": uint(_hx(), 79, 6).cast("double"),
-        "cog": uint(_hx(), 85, 9).cast("double"),
-        "gnss_position_status": bit(_hx(), 94),
+        "position_accuracy": word_uint(38, 1).cast("int"),
+        "raim_flag": word_bit(39),
+        "nav_status": word_uint(40, 4).cast("int"),
+        "longitude": _deg(word_sint(44, 18), 600),
+        "latitude": _deg(word_sint(62, 17), 600),
+        "sog": word_uint(79, 6).cast("double"),
+        "cog": word_uint(85, 9).cast("double"),
+        "gnss_position_status": word_bit(94),
     }
 
 

@@ -71,5 +71,12 @@ def materialize(df):
     once, later plans start from a small leaf instead of repeating the whole
     lineage, and the files survive the loss of the executors that made them.
     """
+    from pyspark import StorageLevel
+
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Writing a reliable checkpoint runs a second job over the data; caching
+    # first lets that job read the cache instead of recomputing the stage.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out

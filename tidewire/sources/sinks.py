@@ -48,6 +48,10 @@ def hour_partitions(records: DataFrame) -> DataFrame:
     return records.withColumns(partition_values(record_time(F.col("received_timestamp"), F.col("arrival_ts"))))
 
 
+def _record_time() -> Column:
+    return record_time(F.col("received_timestamp"), F.col("arrival_ts"))
+
+
 def write_hourly_parquet(records: DataFrame, destination: str, batch_id: int | None = None,
                          max_records_per_file: int = 5_000_000) -> None:
     """Snappy Parquet under ``year=/month=/day=/hour=`` folders.
@@ -57,17 +61,20 @@ def write_hourly_parquet(records: DataFrame, destination: str, batch_id: int | N
     batch's folders (dynamic partition overwrite), so a replayed batch
     overwrites its own earlier attempt.
 
-    Rows are not shuffled by hour (one busy hour would land in one task);
-    each task sorts its own rows by hour and writes one file per hour it
-    holds, capped at ``max_records_per_file`` rows.
+    Rows are range-partitioned on the record time: each task holds a
+    contiguous stretch of time and so writes files for few hours, while the
+    sampled range boundaries split a busy hour over several tasks (a hash
+    shuffle by hour would send a whole hour to one task).  Files are capped
+    at ``max_records_per_file`` rows.
     """
     rows = hour_partitions(records)
     parts = list(HOUR_COLUMNS)
     if batch_id is not None:
         rows = rows.withColumn("batch", F.lit(int(batch_id)))
         parts.append("batch")
+    spread = rows.repartitionByRange(_record_time()).sortWithinPartitions(*parts)
     writer = (
-        rows.sortWithinPartitions(*parts).write.option("compression", "snappy")
+        spread.write.option("compression", "snappy")
         .option("maxRecordsPerFile", max_records_per_file).partitionBy(*parts)
     )
     if batch_id is None:
