@@ -71,3 +71,19 @@ def test_single_lines_pass_alone(spark):
     messages, left = assemble_messages(annotate_lines(normalize_lines(lines_df(spark, rows))))
     assert sorted((r.offset, r.n_lines) for r in messages.collect()) == [(0, 1), (1, 1)]
     assert left.count() == 0
+
+
+def test_station_in_key_keeps_receptions_apart(spark):
+    # Two stations hear the same two-part message with the same sequence id, interleaved.
+    l1 = nmea("AIVDM,2,1,3,A,13,0")
+    l2 = nmea("AIVDM,2,2,3,A,13,0")
+    rows = [("t", 0, 0, 0, "\\s:a*00\\" + l1), ("t", 0, 1, 1, "\\s:b*00\\" + l1),
+            ("t", 0, 2, 2, "\\s:a*00\\" + l2), ("t", 0, 3, 3, "\\s:b*00\\" + l2)]
+    ann = annotate_lines(normalize_lines(lines_df(spark, rows)))
+    plain, _ = assemble_messages(ann)
+    keyed, _ = assemble_messages(ann, extra_keys=["source_station"])
+    by_station = lambda df: sorted((r.offset, [x.split("*")[0] for x in r.lines]) for r in df.collect())
+    assert [o for o, _ in by_station(plain)] == [1, 3]
+    got = by_station(keyed)
+    assert [o for o, _ in got] == [2, 3]
+    assert [r.lines[0].startswith("\\s:a") for r in keyed.orderBy("offset").collect()] == [True, False]

@@ -97,14 +97,16 @@ def message_columns(lines: str) -> list[Column]:
     ]
 
 
-def fragment_sessions(frags: DataFrame, ttl_seconds: int, bucket_seconds: int) -> DataFrame:
+def fragment_sessions(frags: DataFrame, ttl_seconds: int, bucket_seconds: int,
+                      key: list[str] | None = None) -> DataFrame:
     """Fragments with ``_pos`` (arrival index in key), ``_sess`` and ``_idx``."""
+    key = key or FRAGMENT_KEY
     frags = frags.withColumn("_bucket", time_bucket(F.col("arrival_ts"), bucket_seconds)).withColumn(
         "_t", F.unix_micros("arrival_ts")
     )
     frags = ordered_scan(
         frags,
-        FRAGMENT_KEY,
+        key,
         ARRIVAL_ORDER,
         "_bucket",
         previous={"_prev_t": F.col("_t")},
@@ -112,20 +114,21 @@ def fragment_sessions(frags: DataFrame, ttl_seconds: int, bucket_seconds: int) -
     ).withColumn("_pos", F.col("_n") - 1)
     starts = F.col("_prev_t").isNull() | (F.col("_t") - F.col("_prev_t") >= ttl_seconds * 1_000_000)
     frags = ordered_scan(
-        frags, FRAGMENT_KEY, ARRIVAL_ORDER, "_bucket", running_max={"_sess": F.when(starts, F.col("_pos"))}
+        frags, key, ARRIVAL_ORDER, "_bucket", running_max={"_sess": F.when(starts, F.col("_pos"))}
     )
     return materialize(frags.withColumn("_idx", F.col("_pos") - F.col("_sess")))
 
 
-def _assign_messages(frags: DataFrame) -> DataFrame:
+def _assign_messages(frags: DataFrame, key: list[str] | None = None) -> DataFrame:
     """Adds ``_msg_end`` (session index of the completing line, or null) and
     ``_open`` (the line's session is its key's last)."""
-    skey = [*FRAGMENT_KEY, "_sess"]
+    key = key or FRAGMENT_KEY
+    skey = [*key, "_sess"]
     sessions = frags.groupBy(*skey).agg(
         F.count(F.lit(1)).alias("_sn"), F.min("total").alias("_tmin"), F.max("total").alias("_tmax")
     )
-    last = sessions.groupBy(*FRAGMENT_KEY).agg(F.max("_sess").alias("_last_sess"))
-    sessions = sessions.join(last, FRAGMENT_KEY).withColumn("_open", F.col("_sess") == F.col("_last_sess"))
+    last = sessions.groupBy(*key).agg(F.max("_sess").alias("_last_sess"))
+    sessions = sessions.join(last, key).withColumn("_open", F.col("_sess") == F.col("_last_sess"))
     frags = frags.join(sessions.drop("_last_sess"), skey)
 
     uniform = frags.filter(F.col("_tmin") == F.col("_tmax"))
@@ -144,7 +147,7 @@ def _assign_messages(frags: DataFrame) -> DataFrame:
 
 
 def assemble_messages(
-    annotated: DataFrame, ttl_seconds: int = 30, bucket_seconds: int = 3600
+    annotated: DataFrame, ttl_seconds: int = 30, bucket_seconds: int = 3600, extra_keys: list[str] | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Assembled messages and the fragment lines that never joined one.
 
@@ -152,7 +155,14 @@ def assemble_messages(
     emitted order), ``n_lines`` and the facts the decoder needs.  Leftover
     lines carry ``reason`` 'expired' (discarded after an idle gap) or 'open'
     (still buffered at the end of the input).
+
+    ``extra_keys`` adds columns to the fragment key (for example
+    ``source_station``, so that copies of one message heard by two stations
+    with the same sequence id are not mixed); null values form their own key.
     """
+    extra = list(extra_keys or [])
+    key = [*FRAGMENT_KEY, *[f"_k_{c}" for c in extra]]
+    annotated = annotated.withColumns({f"_k_{c}": F.coalesce(F.col(c).cast("string"), F.lit("")) for c in extra})
     alone_cond = F.col("total").isNull() | (F.col("total") == 1)
     alone = annotated.filter(alone_cond).select(
         *MESSAGE_COORDS,
@@ -167,9 +177,9 @@ def assemble_messages(
         F.col("source_station"),
     )
 
-    frags = fragment_sessions(annotated.filter(~alone_cond), ttl_seconds, bucket_seconds)
-    frags = _assign_messages(frags)
-    grouped = frags.filter(F.col("_msg_end").isNotNull()).groupBy(*FRAGMENT_KEY, "_sess", "_msg_end")
+    frags = fragment_sessions(annotated.filter(~alone_cond), ttl_seconds, bucket_seconds, key)
+    frags = _assign_messages(frags, key)
+    grouped = frags.filter(F.col("_msg_end").isNotNull()).groupBy(*key, "_sess", "_msg_end")
     msgs = grouped.agg(
         F.array_sort(F.collect_list(line_struct())).alias("_ls"),
         F.max_by(F.struct(*MESSAGE_COORDS), F.col("_pos")).alias("_c"),

@@ -26,8 +26,15 @@ def build_feed(
     fragment_ttl_seconds: int = 30,
     verify_checksum: bool = True,
     bucket_seconds: int = 3600,
+    extra_fragment_keys: list[str] | None = None,
 ) -> Feed:
+    """Raw lines through cleaning, reassembly and classification.
+
+    ``verify_checksum=False`` accepts sentences whose checksum is wrong;
+    ``extra_fragment_keys`` widens the reassembly key (for example with
+    ``source_station``).
+    """
     cleaned = normalize_lines(distinct_lines(raw_lines))
     annotated = annotate_lines(cleaned, verify_checksum)
-    messages, leftovers = assemble_messages(annotated, fragment_ttl_seconds, bucket_seconds)
+    messages, leftovers = assemble_messages(annotated, fragment_ttl_seconds, bucket_seconds, extra_fragment_keys)
     return Feed(cleaned, messages, leftovers, classify_messages(messages))
