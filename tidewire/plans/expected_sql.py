@@ -273,6 +273,84 @@ grid AS (SELECT t.source_topic, UNNEST(generate_series(b.lo, b.hi, INTERVAL 1 HO
 SELECT g.source_topic, g.hour_start FROM grid g ANTI JOIN h USING (source_topic, hour_start)
 """
 
+# Class B static parts in runs of alternating sides; odd run positions
+# (1-based even) complete a pair with the part before them.
+_PART_RUNS = """
+p AS (SELECT *, coalesce(mmsi, 0) AS k, CASE WHEN part_number = 0 THEN 'A' ELSE 'B' END AS side
+  FROM decoded_reports WHERE message_id = 24 AND part_number IS NOT NULL),
+l AS (SELECT *, lag(side) OVER w AS prev_side, lag(epoch_us(arrival_ts)) OVER w AS prev_t,
+    lead(side) OVER w AS next_side, lead(epoch_us(arrival_ts)) OVER w AS next_t,
+    lag(source_topic) OVER w AS p_topic, lag(source_partition) OVER w AS p_partition,
+    lag(source_offset) OVER w AS p_offset, lag(vessel_name) OVER w AS p_name, lag(mmsi) OVER w AS p_mmsi,
+    lag(repeat_indicator) OVER w AS p_repeat, lag(source_station) OVER w AS p_station,
+    lag(received_timestamp) OVER w AS p_received, lag(ship_type) OVER w AS p_ship_type,
+    lag(call_sign) OVER w AS p_call_sign, lag(vendor_id) OVER w AS p_vendor, lag(dimension_to_bow) OVER w AS p_bow,
+    lag(dimension_to_stern) OVER w AS p_stern, lag(dimension_to_port) OVER w AS p_port,
+    lag(dimension_to_starboard) OVER w AS p_starboard
+  FROM p WINDOW w AS (PARTITION BY k ORDER BY arrival_ts, source_topic, source_partition, source_offset)),
+r AS (SELECT *, sum(CASE WHEN prev_side IS NOT NULL AND prev_side <> side AND epoch_us(arrival_ts) - prev_t < 300000000
+      THEN 0 ELSE 1 END) OVER (PARTITION BY k ORDER BY arrival_ts, source_topic, source_partition, source_offset
+      ROWS UNBOUNDED PRECEDING) AS run FROM l),
+q AS (SELECT *, row_number() OVER (PARTITION BY k, run ORDER BY arrival_ts, source_topic, source_partition,
+    source_offset) AS pos, count(*) OVER (PARTITION BY k, run) AS run_len FROM r)
+"""
+
+PAIR_STATIC_PARTS_SQL = f"""
+WITH {_PART_RUNS}
+SELECT {COORDS}, k AS mmsi,
+  CASE WHEN side = 'A' THEN source_topic ELSE p_topic END AS a_topic,
+  CASE WHEN side = 'A' THEN source_partition ELSE p_partition END AS a_partition,
+  CASE WHEN side = 'A' THEN source_offset ELSE p_offset END AS a_offset,
+  CASE WHEN side = 'A' THEN p_topic ELSE source_topic END AS b_topic,
+  CASE WHEN side = 'A' THEN p_partition ELSE source_partition END AS b_partition,
+  CASE WHEN side = 'A' THEN p_offset ELSE source_offset END AS b_offset
+FROM q WHERE pos % 2 = 0
+"""
+
+UNPAIRED_STATIC_PARTS_SQL = f"""
+WITH {_PART_RUNS}
+SELECT {COORDS}, k AS mmsi, side, CASE WHEN next_t IS NULL THEN 'open'
+  WHEN next_t - epoch_us(arrival_ts) >= 300000000 THEN 'expired' ELSE 'replaced' END AS reason
+FROM q WHERE pos % 2 = 1 AND pos = run_len
+"""
+
+MERGE_STATIC_PARTS_SQL = f"""
+WITH {_PART_RUNS},
+m AS (SELECT *, side = 'A' AS this_a FROM q WHERE pos % 2 = 0)
+SELECT {COORDS},
+  CASE WHEN this_a THEN source_topic ELSE p_topic END AS topic, 24 AS message_id, true AS type24_joined,
+  CAST(NULL AS INTEGER) AS part_number,
+  CASE WHEN this_a THEN mmsi ELSE p_mmsi END AS mmsi,
+  CASE WHEN this_a THEN repeat_indicator ELSE p_repeat END AS repeat_indicator,
+  CASE WHEN this_a THEN vessel_name ELSE p_name END AS vessel_name,
+  CASE WHEN this_a THEN coalesce(source_station, p_station) ELSE coalesce(p_station, source_station) END AS source_station,
+  CASE WHEN this_a THEN coalesce(received_timestamp, p_received) ELSE coalesce(p_received, received_timestamp) END
+    AS received_timestamp,
+  CASE WHEN this_a THEN p_ship_type ELSE ship_type END AS ship_type,
+  CASE WHEN this_a THEN p_call_sign ELSE call_sign END AS call_sign,
+  CASE WHEN this_a THEN p_vendor ELSE vendor_id END AS vendor_id,
+  CASE WHEN this_a THEN p_bow ELSE dimension_to_bow END AS dimension_to_bow,
+  CASE WHEN this_a THEN p_stern ELSE dimension_to_stern END AS dimension_to_stern,
+  CASE WHEN this_a THEN p_port ELSE dimension_to_port END AS dimension_to_port,
+  CASE WHEN this_a THEN p_starboard ELSE dimension_to_starboard END AS dimension_to_starboard
+FROM m
+"""
+
+DEAD_LETTER_ERROR_MIX_SQL = """
+WITH d AS (SELECT value, arg_min(published_ts, dlq_offset) AS published_ts FROM dead_letter_log GROUP BY value),
+p AS (SELECT *, CASE WHEN value IS NULL OR NOT json_valid(value) THEN false
+    WHEN json_type(value) <> 'OBJECT' THEN false
+    ELSE coalesce(json_type(value, '$.ts') IN ('BIGINT', 'UBIGINT'), false) END AS ok FROM d)
+SELECT
+  CASE WHEN ok THEN coalesce(json_extract_string(value, '$.topic'), '(none)') ELSE '(unreadable)' END AS topic,
+  CASE WHEN ok THEN CAST(to_timestamp(CAST(json_extract(value, '$.ts') AS BIGINT) / 1000.0) AS DATE)
+       ELSE CAST(published_ts AS DATE) END AS day,
+  CASE WHEN ok THEN coalesce(json_extract_string(value, '$.error'), '(none)') ELSE '(unreadable)' END AS error,
+  count(*) AS letters,
+  sum(CASE WHEN ok AND json_type(value, '$.lines') = 'ARRAY' THEN json_array_length(value, '$.lines') ELSE 0 END) AS lines
+FROM p GROUP BY 1, 2, 3
+"""
+
 # Query name -> SQL stating its result.
 EXPECTED_SQL = {
     "code_tables": CODE_TABLES_SQL,
@@ -294,4 +372,8 @@ EXPECTED_SQL = {
     "upsert_gold": UPSERT_GOLD_SQL,
     "enrich_vessels": ENRICH_VESSELS_SQL,
     "feed_gaps": FEED_GAPS_SQL,
+    "pair_static_parts": PAIR_STATIC_PARTS_SQL,
+    "unpaired_static_parts": UNPAIRED_STATIC_PARTS_SQL,
+    "merge_static_parts": MERGE_STATIC_PARTS_SQL,
+    "dead_letter_error_mix": DEAD_LETTER_ERROR_MIX_SQL,
 }
