@@ -169,20 +169,35 @@ def dedup_reports(records: DataFrame, window_seconds: int = 600) -> DataFrame:
     """One record per (MMSI, message type, event second) per arrival window.
 
     In arrival order a row is kept unless a kept row of its group arrived
-    less than ``window_seconds`` before it.  Rows are shuffled by group and
-    sorted, then a streaming pass applies the rule with constant state.
+    less than ``window_seconds`` before it.  Most groups (the receptions of
+    one report) span less than the window, and keep exactly their first
+    row: that is a hash aggregation.  Only groups spanning the window or
+    more are shuffled by group, sorted, and passed through the keep rule in
+    one streaming pass with constant state.
     """
     cols = [*COORDS, "arrival_ts", "message_id", "mmsi", "received_timestamp"]
+    group = ["mmsi", "message_id", "_event"]
     rows = records.filter(F.col("mmsi").isNotNull()).select(*cols).withColumns(
         {
             "_event": event_seconds(F.col("received_timestamp"), F.col("arrival_ts")),
             "_t": F.unix_micros("arrival_ts"),
         }
     )
-    group = ["mmsi", "message_id", "_event"]
-    rows = rows.repartition(*group).sortWithinPartitions(*group, *RECORD_ORDER)
-    schema = rows.drop("_event", "_t").schema
-    return rows.mapInPandas(_dedup_batches(window_seconds * 1_000_000), schema)
+    if window_seconds <= 0:
+        return rows.select(*cols)
+    order = F.struct(*[F.col(c) for c in RECORD_ORDER])
+    stats = rows.groupBy(*group).agg(
+        F.min_by(F.struct(*[F.col(c) for c in cols]), order).alias("_first"),
+        (F.max("_t") - F.min("_t")).alias("_span"),
+    )
+    short = stats.filter(F.col("_span") < window_seconds * 1_000_000).select(
+        *[F.col("_first")[c].alias(c) for c in cols]
+    )
+    long_groups = stats.filter(F.col("_span") >= window_seconds * 1_000_000).select(*group)
+    spread = rows.join(long_groups, group, "left_semi")
+    spread = spread.repartition(*group).sortWithinPartitions(*group, *RECORD_ORDER)
+    kept = spread.mapInPandas(_dedup_batches(window_seconds * 1_000_000), spread.drop("_event", "_t").schema)
+    return short.unionByName(kept)
 
 
 GOLD_COLUMNS = ["mmsi", "event_ts", "message_id", "latitude", "longitude", "sog", "cog", "true_heading",
