@@ -16,7 +16,6 @@ from tidewire.functions.geo import EARTH_RADIUS_NM, haversine_nm
 from tidewire.functions.text import clean_name, jtrim, strip_trailing_at
 from tidewire.functions.timecols import event_seconds, hour_start, record_time, receive_time_valid
 from tidewire.operators.curate import POSITION_TYPES, quality_filter
-from tidewire.operators.quality import imo_valid
 from tidewire.operators.scan import ordered_scan
 
 COORDS = ["source_topic", "source_partition", "source_offset"]
