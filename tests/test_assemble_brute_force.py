@@ -3,6 +3,7 @@
 import os
 
 import pandas as pd
+import pytest
 
 from test_decode_brute_force import _strip, clean, sentence, to_int
 from tidewire.plans import jobs
@@ -40,8 +41,9 @@ def model(df, ttl_us=30_000_000):
     return messages, left
 
 
-def test_reassembly_matches_model(spark, data_dir):
-    folder = os.path.join(data_dir, "sf0.01")
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_reassembly_matches_model(spark, data_dir, name):
+    folder = os.path.join(data_dir, name)
     df = pd.read_parquet(os.path.join(folder, "ais_lines.parquet")).drop_duplicates(["source_topic", "partition", "offset"])
     df = df[df["line"].notna()]
     df = df[df["line"].map(lambda s: _strip(s.replace("\x00", "")) != "")]
@@ -51,6 +53,6 @@ def test_reassembly_matches_model(spark, data_dir):
     messages, left = model(df)
     got = {(r.source_topic, r.partition, r.offset): tuple(r.lines) for r in jobs.assemble_fragments(spark, folder).collect()}
     got = {k: v for k, v in got.items() if k in messages or len(v) > 1}
-    assert got == messages and len(messages) > 500
+    assert got == messages and len(messages) > 100
     leftovers = {(r.source_topic, r.partition, r.offset): r.reason for r in jobs.incomplete_fragments(spark, folder).collect()}
     assert leftovers == left

@@ -93,9 +93,9 @@ def decode(line):
     return (None, mtype, u(8, 30), a)
 
 
-@pytest.fixture(scope="module")
-def lines(data_dir):
-    df = pd.read_parquet(os.path.join(data_dir, "sf0.01", "ais_lines.parquet"))
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def lines(request, data_dir):
+    df = pd.read_parquet(os.path.join(data_dir, request.param, "ais_lines.parquet"))
     df = df.drop_duplicates(["source_topic", "partition", "offset"])
     df = df[df["line"].notna()]
     df = df[df["line"].map(lambda s: _strip(s.replace("\x00", "")) != "")]
@@ -105,11 +105,13 @@ def lines(data_dir):
         f = sentence(line).split(",")
         return len(f) < 5 or to_int(f[1]) is None or to_int(f[2]) is None or to_int(f[1]) == 1
 
-    return df[df["clean"].map(alone)]
+    out = df[df["clean"].map(alone)]
+    out.attrs["folder"] = request.param
+    return out
 
 
 def test_single_sentence_messages_match(spark, data_dir, lines):
-    folder = os.path.join(data_dir, "sf0.01")
+    folder = os.path.join(data_dir, lines.attrs["folder"])
     want = {(r.source_topic, r.partition, r.offset): decode(r.clean) for r in lines.itertuples()}
     letters = {(r.source_topic, r.partition, r.offset): r.error for r in jobs.dead_letters(spark, folder).collect()}
     headers = {(r.source_topic, r.partition, r.offset): (r.message_id, r.mmsi)
