@@ -7,7 +7,7 @@ from tidewire.operators.lines import normalize_lines
 
 
 def sequential_model(arrivals, ttl):
-    """Reference rule over one key: (seconds, num, total, offset) in arrival order."""
+    """Sequential model of the buffer rule over one key: (seconds, num, total, offset) in arrival order."""
     buffer, last, out, left = [], None, [], []
     for t, num, total, off in arrivals:
         if buffer and t - last >= ttl:
@@ -23,6 +23,7 @@ def sequential_model(arrivals, ttl):
 
 
 def _run(spark, arrivals, ttl=30):
+    # Fragment sentences made up for the test; only their headers matter.
     rows = [("t", 0, off, t, nmea(f"AIVDM,{total},{num},3,A,13,0")) for t, num, total, off in arrivals]
     messages, left = assemble_messages(annotate_lines(normalize_lines(lines_df(spark, rows))), ttl)
     groups = []

@@ -69,6 +69,7 @@ def test_golden_sentences_decode(spark):
 
 
 def test_dead_letter_codes(spark):
+    # Damaged sentences made up for the test, one per reason code.
     good = "AIVDM,1,1,,A,139>Jh@v1sruAe0H;?L3JjhtR000,0"
     raw = [
         "garbage text",

@@ -17,6 +17,7 @@ def test_blank_lines_are_dropped(spark):
 
 
 def test_normalize_repairs_vendor_formatting(spark):
+    # Vendor-formatted lines made up for the test.
     out = _norm(spark, ["\\\\c:1\\\\!AIVDM", "\\r:9\\c:1\\!AIVDM", "\\r:9\\!AIVDM", "\\c:1*A!AIVDM",
                         "\\c:1*4A!AIVDM", "  !AIVDM\x00 \r\n", "\\c:1*a!AIVDM"])
     assert out[0] == "\\c:1\\!AIVDM\r\n"
@@ -40,6 +41,7 @@ def test_fragment_headers(spark):
 
 
 def test_tag_blocks(spark):
+    # Tag blocks made up for the test, including odd and overflowing times.
     rows = ["\\s: quay-1 ,c:1714521761*28\\!AIVDM", "!AIVDM,1", "\\s:st*5C\\!AIVDM", "\\c:-5,c:7\\!X",
             "\\c:99999999999999999999\\!X", "\\abc:12\\!X"]
     df = normalize_lines(lines_df(spark, [("t", 0, i, 100.7, l) for i, l in enumerate(rows)]))

@@ -6,7 +6,7 @@ from tidewire.operators import pairing as P
 
 
 def model(parts, ttl=300):
-    """Reference rule over one MMSI: (seconds, side, offset) in arrival order."""
+    """Sequential model of the pairing rule over one MMSI: (seconds, side, offset) in arrival order."""
     held, last, pairs, lost = {}, None, [], []
     for t, side, off in parts:
         if last is not None and t - last >= ttl:
