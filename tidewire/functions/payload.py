@@ -117,31 +117,40 @@ def with_payload_words(df, hexcol: str = "_hex", prefix: str = "_w"):
 
 def word_uint(offset: int, width: int, prefix: str = "_w") -> Column:
     """Unsigned field from the unpacked words (``offset + width`` <= 480)."""
-    k, start = divmod(offset, WORD_BITS)
-    if start + width <= WORD_BITS:
-        value = F.shiftright(F.col(f"{prefix}{k}"), WORD_BITS - start - width)
-        return value.bitwiseAND(F.lit((1 << width) - 1))
-    high_bits = WORD_BITS - start
-    low_bits = width - high_bits
-    high = F.col(f"{prefix}{k}").bitwiseAND(F.lit((1 << high_bits) - 1))
-    low = F.shiftright(F.col(f"{prefix}{k + 1}"), WORD_BITS - low_bits)
-    return F.shiftleft(high, low_bits).bitwiseOR(low)
+    return F.expr(_word_uint_sql(offset, width, prefix))
 
 
 def word_sint(offset: int, width: int, prefix: str = "_w") -> Column:
-    u = word_uint(offset, width, prefix)
-    return F.when(u >= (1 << (width - 1)), u - (1 << width)).otherwise(u)
+    u = _word_uint_sql(offset, width, prefix)
+    return F.expr(f"CASE WHEN {u} >= {1 << (width - 1)} THEN {u} - {1 << width} ELSE {u} END")
 
 
 def word_bit(offset: int, prefix: str = "_w") -> Column:
-    return word_uint(offset, 1, prefix) == 1
+    return F.expr(f"{_word_uint_sql(offset, 1, prefix)} = 1")
 
 
-def word_text(offset: int, chars: int, prefix: str = "_w") -> Column:
-    """Fixed-length six-bit text from the unpacked words, padding kept."""
+def _word_uint_sql(offset: int, width: int, prefix: str = "_w") -> str:
+    """SQL text of an unsigned field: shifts and masks on one word, or on two
+    words when the field straddles a word boundary.  Fields are built as SQL
+    text so each is one expression to construct."""
+    k, start = divmod(offset, WORD_BITS)
+    if start + width <= WORD_BITS:
+        return f"(shiftright({prefix}{k}, {WORD_BITS - start - width}) & {(1 << width) - 1})"
+    high_bits = WORD_BITS - start
+    low_bits = width - high_bits
+    high = f"({prefix}{k} & {(1 << high_bits) - 1})"
+    low = f"shiftright({prefix}{k + 1}, {WORD_BITS - low_bits})"
+    return f"(shiftleft({high}, {low_bits}) | {low})"
 
-    def char(i: int) -> Column:
-        v = word_uint(offset + 6 * i, 6, prefix)
-        return F.call_function("chr", F.when(v < 32, v + 64).otherwise(v))
 
-    return F.concat(*[char(i) for i in range(chars)])
+def word_text(offset: int, chars: int, prefix: str = "_w") -> Column:
+    """Fixed-length six-bit text from the unpacked words, padding kept.
+
+    Built as one SQL expression: a text field has many characters, and one
+    expression keeps plan construction cheap.
+    """
+    parts = []
+    for i in range(chars):
+        v = _word_uint_sql(offset + 6 * i, 6, prefix)
+        parts.append(f"chr(CASE WHEN {v} < 32 THEN {v} + 64 ELSE {v} END)")
+    return F.expr(f"concat({', '.join(parts)})")
