@@ -53,3 +53,34 @@ def test_weather_and_route_match(spark, data_dir, name):
     got_r = {(r.source_topic, r.source_partition, r.source_offset): r.route_type
              for r in jobs.asm_route(spark, folder).collect()}
     assert got_w == want_w and got_r == want_r and len(want_w) > 0
+
+
+def test_weather_hourly_means(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    df = pd.read_parquet(os.path.join(folder, "decoded_reports.parquet"))
+    df = df[df["message_id"].isin([6, 8]) & (df["asm_dac"] == 1) & (df["asm_fid"] == 11) & df["binary_data"].notna()]
+    df = df[df["binary_data"].str.len() // 2 >= 37]
+    rows = []
+    for r in df.itertuples():
+        bits = "".join(format(int(c, 16), "04b") for c in r.binary_data) + "0" * 400
+        values = {spec[0]: reading(bits, *spec[1:]) for spec in READINGS}
+        ok = r.received_timestamp is not None and not pd.isna(r.received_timestamp) and \
+            -62135596800 <= r.received_timestamp <= 253402300799
+        t = pd.Timestamp(int(r.received_timestamp), unit="s", tz="UTC") if ok else r.arrival_ts
+        rows.append({"mmsi": r.mmsi, "hour": t.floor("h"), **values})
+    frame = pd.DataFrame(rows)
+    want = {}
+    for (mmsi, hour), g in frame.groupby(["mmsi", "hour"], dropna=False):
+        def mean(c):
+            v = g[c].dropna()
+            return None if v.empty else round(float(v.mean()), 9)
+        gust = g["wind_gust"].dropna()
+        want[(int(mmsi), int(hour.timestamp()))] = (len(g), mean("air_temp"), mean("wind_speed"),
+                                                    mean("air_pressure"), mean("wave_height"),
+                                                    None if gust.empty else int(gust.max()))
+    got = {}
+    for r in jobs.weather_hourly_by_sender(spark, folder).collect():
+        rnd = lambda v: None if v is None else round(v, 9)
+        got[(r.mmsi, int(r.hour_start.timestamp()))] = (r.messages, rnd(r.mean_air_temp), rnd(r.mean_wind_speed),
+                                                        rnd(r.mean_air_pressure), rnd(r.mean_wave_height), r.max_wind_gust)
+    assert got == want and len(want) > 0
