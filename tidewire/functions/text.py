@@ -41,7 +41,3 @@ def strip_trailing_at(col: Column) -> Column:
 def clean_name(col: Column) -> Column:
     """Six-bit text as shown to users: padding removed, then trimmed."""
     return jtrim(strip_trailing_at(col))
-
-
-def empty_to_null(col: Column) -> Column:
-    return F.when(col != "", col)

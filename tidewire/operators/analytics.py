@@ -283,10 +283,13 @@ def reception_latency_quantiles(records: DataFrame, accuracy: int = 10000) -> Da
     )
 
 
-def distinct_vessels_hourly(records: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_vessels_hourly(records: DataFrame) -> DataFrame:
+    """Vessels heard per topic and hour, counted exactly: repeats of a vessel
+    within the hour are merged before and after the shuffle."""
     hour = hour_start(record_time(F.col("received_timestamp"), F.col("arrival_ts")))
     rows = records.filter(F.col("mmsi").isNotNull()).withColumn("hour_start", hour)
-    return rows.groupBy("source_topic", "hour_start").agg(F.approx_count_distinct("mmsi", rsd).alias("vessels"))
+    heard = rows.groupBy("source_topic", "hour_start", "mmsi").agg(F.count(F.lit(1)).alias("_n"))
+    return heard.groupBy("source_topic", "hour_start").agg(F.count(F.lit(1)).alias("vessels"))
 
 
 def chatty_vessels_topk(records: DataFrame, k: int = 10) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tidewire.functions.text import jtrim
 from tidewire.functions.timecols import event_seconds, record_time
-from tidewire.operators.joins import lookup_join
 
 COORDS = ["source_topic", "source_partition", "source_offset"]
 RECORD_ORDER = ["arrival_ts", "source_topic", "source_partition", "source_offset"]
@@ -45,8 +44,7 @@ def enrich_vessels(records: DataFrame, registry: DataFrame) -> DataFrame:
     Entries match on MMSI with ``valid_from <= t < valid_to`` (open when
     ``valid_to`` is null); the latest ``valid_from`` wins, then the smallest
     registration id.  The registry is first folded to one row per MMSI with
-    its entries as an array, so records join it once on MMSI (broadcast when
-    its size is proven small) and pick their entry without another shuffle.
+    its entries as an array, so records join it once on MMSI and pick their entry without another shuffle.
     """
     entry = F.struct(
         F.col("valid_from"),
@@ -68,7 +66,7 @@ def enrich_vessels(records: DataFrame, registry: DataFrame) -> DataFrame:
         .agg(F.collect_list(entry).alias("_entries"))
     )
     rec = records.select(*COORDS, "mmsi", record_time(F.col("received_timestamp"), F.col("arrival_ts")).alias("_t"))
-    joined = lookup_join(rec, by_mmsi, rec["mmsi"] == by_mmsi["_r_mmsi"], "left")
+    joined = rec.join(by_mmsi, rec["mmsi"] == by_mmsi["_r_mmsi"], "left")
     valid = F.filter(
         "_entries", lambda e: (e["valid_from"] <= F.col("_t")) & (e["valid_to"].isNull() | (F.col("_t") < e["valid_to"]))
     )
@@ -237,9 +235,3 @@ def upsert_gold(current: DataFrame, candidates: DataFrame) -> DataFrame:
     rank = F.struct("updated_at", "_new", "source_topic", "source_partition", "source_offset")
     winner = both.groupBy("mmsi", "event_ts").agg(F.max_by(F.struct(*GOLD_COLUMNS[2:]), rank).alias("_w"))
     return winner.select("mmsi", "event_ts", *[F.col("_w")[c].alias(c) for c in GOLD_COLUMNS[2:]])
-
-
-def latest_in_order(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """The last row per key under ``order`` (descending row_number)."""
-    w = Window.partitionBy(*keys).orderBy(*[o.desc() for o in order])
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")

@@ -86,7 +86,6 @@ def valid_messages(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("error").isNull())
 
 
-WORD_COLUMNS = [f"_w{k}" for k in range(8)]
 
 
 def dead_letters(classified: DataFrame) -> DataFrame:

@@ -1,10 +1,7 @@
 """Vessel identity resolution: MMSIs linked by shared IMO numbers or call signs.
 
-Connected components are found by min-label propagation over the bipartite
-graph of MMSIs and identity tokens (``I:<imo>``, ``C:<call sign>``).  Each
-round is a pair of joins and aggregations; the label table is checkpointed
-to the session's checkpoint folder each round so lineage stays short, and
-the loop stops when no label changes.
+Vessels that share an identity token (``I:<imo>``, ``C:<call sign>``) belong
+together, and groups are the connected components of these links.
 """
 
 from __future__ import annotations
@@ -13,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.operators.analytics import normalized_call_sign
+from tidewire.operators.components import connected_components
 from tidewire.operators.quality import imo_valid
-from tidewire.session import checkpoint_root
 
 
 def identity_tokens(records: DataFrame, registry: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -33,29 +30,14 @@ def identity_tokens(records: DataFrame, registry: DataFrame) -> tuple[DataFrame,
     return nodes, edges
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """``mmsi, group_id`` where group_id is the smallest MMSI of the component."""
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    labels = nodes.select("mmsi", F.col("mmsi").alias("label")).checkpoint()
-    edges = edges.checkpoint()
-    for _ in range(max_rounds):
-        token_label = edges.join(labels, "mmsi").groupBy("token").agg(F.min("label").alias("tl"))
-        offered = edges.join(token_label, "token").groupBy("mmsi").agg(F.min("tl").alias("offer"))
-        updated = (
-            labels.join(offered, "mmsi", "left")
-            .select("mmsi", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("_changed"))
-            .checkpoint()
-        )
-        changed = updated.filter(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "group_id")
-
-
 def vessel_identity_groups(records: DataFrame, registry: DataFrame) -> DataFrame:
+    """``mmsi, group_id, group_size``; ``group_id`` is the smallest MMSI that
+    shared tokens lead to, through any number of links."""
     nodes, edges = identity_tokens(records, registry)
-    groups = connected_components(nodes, edges)
+    # Linking each MMSI to the smallest one with the same token connects the
+    # same vessels as the tokens do.
+    least = edges.groupBy("token").agg(F.min("mmsi").alias("least"))
+    linked = connected_components(edges.join(least, "token").select("mmsi", "least"), "mmsi", "least")
+    groups = nodes.join(linked, nodes["mmsi"] == linked["node"], "left").select("mmsi", F.coalesce("component", "mmsi").alias("group_id"))
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return groups.join(sizes, "group_id").select("mmsi", "group_id", "group_size")

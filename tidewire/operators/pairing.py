@@ -102,8 +102,10 @@ def pair_static_parts(runs: DataFrame) -> DataFrame:
     )
 
 
-def merge_static_parts(runs: DataFrame) -> DataFrame:
-    """One combined record per pair: identity from A, dimensions and type from B."""
+def merge_static_parts(runs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One combined record per pair: identity from A, dimensions and type from B.
+
+    ``keep`` names more columns to take from the row that completes the pair."""
     pairs = runs.filter(_completes_pair())
     this = F.struct(*PART_FIELDS)
     a = F.when(F.col("_side") == "A", this).otherwise(F.col("_prev"))
@@ -112,6 +114,7 @@ def merge_static_parts(runs: DataFrame) -> DataFrame:
     a, b = F.col("_a"), F.col("_b")
     return pairs.select(
         *COORDS,
+        *keep,
         a["source_topic"].alias("topic"),
         F.lit(24).alias("message_id"),
         F.lit(True).alias("type24_joined"),

@@ -11,9 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pyspark import StorageLevel
 
-from tidewire.operators.joins import lookup_join, proven_small
 
 # Codes that make a record unusable; any other code is a warning.
 ERROR_CODES = ["MSG_ID_CONST", "MMSI_FORMAT", "MMSI_RANGE", "LAT_RANGE", "LON_RANGE"]
@@ -27,7 +25,7 @@ def code_tables(rules: DataFrame) -> DataFrame:
     Other specs (such as ``default``) give nothing; overlapping specs keep
     the smallest label.
     """
-    spec = F.trim(F.col("code_spec"))
+    spec = F.regexp_replace("code_spec", r"^\s+|\s+$", "")
     single = spec.rlike(r"^[+-]?[0-9]+$")
     ranged = spec.rlike(r"^[0-9]+-[0-9]+$")
     lo = F.when(single, spec).otherwise(F.regexp_extract(spec, r"^([0-9]+)-", 1)).try_cast("int")
@@ -37,17 +35,15 @@ def code_tables(rules: DataFrame) -> DataFrame:
     return rows.groupBy("enum_name", "code").agg(F.min("label").alias("label"))
 
 
-def with_enum_flags(records: DataFrame, codes: DataFrame) -> DataFrame:
+def with_enum_flags(records: DataFrame, codes: DataFrame, checks: list[str]) -> DataFrame:
     """Add ``_known_<column>``: true when the column's value is in its enum.
 
-    The expanded code table is materialized and its size checked once; each
-    enum's codes are then joined (broadcast when the check allows).
+    Only columns that one of ``checks`` looks up are joined.
     """
-    codes = codes.persist(StorageLevel.MEMORY_AND_DISK)
-    small = proven_small(codes)
-    for column, enum in ENUM_COLUMNS.items():
+    for column in sorted({column for name in checks for column in LOOKED_UP.get(name, ())}):
+        enum = ENUM_COLUMNS[column]
         known = codes.filter(F.col("enum_name") == enum).select(F.col("code").alias(f"_code_{column}"))
-        records = lookup_join(records, known, records[column] == known[f"_code_{column}"], "left", small_known=small)
+        records = records.join(known, records[column] == known[f"_code_{column}"], "left")
         records = records.withColumn(f"_known_{column}", F.col(f"_code_{column}").isNotNull()).drop(
             f"_code_{column}"
         )
@@ -161,6 +157,15 @@ CHECKS = {
 }
 
 
+# The columns that each check looks up in a code table.
+LOOKED_UP = {
+    "check_class_a": ("nav_status", "maneuver_indicator"),
+    "check_voyage": ("ship_type",),
+    "check_ship_type": ("ship_type",),
+    "check_long_range": ("nav_status",),
+}
+
+
 def grade(violations: Column) -> Column:
     errors = F.array(*[F.lit(c) for c in ERROR_CODES])
     return (
@@ -176,7 +181,7 @@ def grade_records(records: DataFrame, codes: DataFrame, checks: list[str] | None
     ``checks`` restricts grading to some checks (in their standard order).
     """
     names = [n for n in CHECKS if checks is None or n in checks]
-    flagged = with_enum_flags(records, codes)
+    flagged = with_enum_flags(records, codes, names)
     violations = F.concat(*[CHECKS[n]() for n in names]) if names else _empty()
     out = flagged.withColumn("violations", violations).withColumn("record_quality", grade(F.col("violations")))
     return out.drop(*[c for c in out.columns if c.startswith("_known_")])
@@ -184,5 +189,5 @@ def grade_records(records: DataFrame, codes: DataFrame, checks: list[str] | None
 
 def run_check(records: DataFrame, codes: DataFrame, name: str) -> DataFrame:
     """Records with one check's ``codes`` array."""
-    flagged = with_enum_flags(records, codes)
+    flagged = with_enum_flags(records, codes, [name])
     return flagged.withColumn("codes", CHECKS[name]()).drop(*[c for c in flagged.columns if c.startswith("_known_")])
