@@ -31,8 +31,10 @@ class BronzeOutputs:
 
 
 def records_with_merges(records: DataFrame, pair_ttl_seconds: int = 300) -> DataFrame:
-    """Decoded records plus one merged record per Class B static pair."""
-    merged = P.merge_static_parts(P.static_part_runs(records, pair_ttl_seconds)).drop("topic")
+    """Decoded records plus one merged record per Class B static pair, filed
+    under part A's topic and the arrival of the part that completed it."""
+    merged = P.merge_static_parts(P.static_part_runs(records, pair_ttl_seconds), keep=("arrival_ts",))
+    merged = merged.withColumn("source_topic", F.col("topic")).drop("topic")
     base = records.withColumn("type24_joined", F.lit(None).cast("boolean"))
     return base.unionByName(merged, allowMissingColumns=True)
 
@@ -61,17 +63,20 @@ def fan_out(outputs: BronzeOutputs, destination: str, publish_topics: bool = Tru
     ``publish_topics`` is off.  Topic outputs are written as JSON-lines
     folders here; ``kafka_writer`` sends the same frames to a broker."""
     # Three writers read the same records: materialize them once.
-    outputs = BronzeOutputs(
-        outputs.records.persist(StorageLevel.MEMORY_AND_DISK), outputs.dead_letters.persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    paths = {"bronze": f"{destination}/bronze"}
-    S.write_hourly_parquet(outputs.records, paths["bronze"], batch_id)
-    if publish_topics:
-        suffix = "" if batch_id is None else f"/batch={batch_id}"
-        paths["ingest"] = f"{destination}/ais.ingest{suffix}"
-        paths["dlq"] = f"{destination}/ais.parse.dlq{suffix}"
-        S.json_records(outputs.records).write.mode("overwrite").json(paths["ingest"])
-        S.dead_letter_json(outputs.dead_letters).write.mode("overwrite").json(paths["dlq"])
+    records = outputs.records.persist(StorageLevel.MEMORY_AND_DISK)
+    letters = outputs.dead_letters.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        batch = S.batch_name(records) if batch_id is None else str(batch_id)
+        paths = {"bronze": f"{destination}/bronze"}
+        S.write_hourly_parquet(records, paths["bronze"], batch)
+        if publish_topics:
+            paths["ingest"] = f"{destination}/ais.ingest/batch={batch}"
+            paths["dlq"] = f"{destination}/ais.parse.dlq/batch={batch}"
+            S.json_records(records).write.mode("overwrite").json(paths["ingest"])
+            S.dead_letter_json(letters).write.mode("overwrite").json(paths["dlq"])
+    finally:
+        records.unpersist()
+        letters.unpersist()
     return paths
 
 

@@ -9,6 +9,8 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -254,8 +256,11 @@ def grade_records(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- curation ----------------------------------------------------------------
 
 
-def route_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
-    return C.route_by_type(_reports(spark, base_dir)).select(*C.COORDS, "message_id", "route")
+def route_by_type(spark: SparkSession, base_dir: str, destination: str | None = None) -> DataFrame:
+    """Write each route's records to its own folder; returns what was written."""
+    dest = destination or fresh_subdir(checkpoint_root(spark), "routes")
+    C.route_by_type(_reports(spark, base_dir)).write.partitionBy("route").parquet(dest)
+    return spark.read.parquet(dest).select(*C.COORDS, "message_id", "route")
 
 
 def enrich_vessels(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -276,9 +281,14 @@ def completeness_score(spark: SparkSession, base_dir: str, threshold: float = 0.
     return scored.select(*C.COORDS, "message_id", "mmsi", "completeness")
 
 
-def upsert_gold(spark: SparkSession, base_dir: str) -> DataFrame:
+def upsert_gold(spark: SparkSession, base_dir: str, destination: str | None = None) -> DataFrame:
+    """Merge new positions into the gold table, publish the result as a new
+    snapshot and return it."""
     current = read_table(spark, base_dir, "gold_positions")
-    return C.upsert_gold(current, C.gold_candidates(_graded_reports(spark, base_dir)))
+    merged = C.upsert_gold(current, C.gold_candidates(_graded_reports(spark, base_dir)))
+    dest = destination or fresh_subdir(checkpoint_root(spark), "gold")
+    S.write_snapshot(merged, dest, datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%f"))
+    return S.read_snapshot(spark, dest)
 
 
 def hour_partitions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -429,12 +439,16 @@ def class_a_grades_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def json_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.json_records(_graded_reports(spark, base_dir))
+def json_records(spark: SparkSession, base_dir: str, destination: str | None = None) -> DataFrame:
+    """Publish graded records as keyed JSON; returns the published messages."""
+    dest = destination or fresh_subdir(checkpoint_root(spark), "ais.ingest")
+    return S.publish_json(S.json_records(_graded_reports(spark, base_dir)), dest)
 
 
-def dead_letter_json(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.dead_letter_json(D.dead_letters(_feed(spark, base_dir).classified))
+def dead_letter_json(spark: SparkSession, base_dir: str, destination: str | None = None) -> DataFrame:
+    """Publish dead letters as unkeyed JSON; returns the published messages."""
+    dest = destination or fresh_subdir(checkpoint_root(spark), "ais.parse.dlq")
+    return S.publish_json(S.dead_letter_json(D.dead_letters(_feed(spark, base_dir).classified)), dest)
 
 
 def write_bronze_hourly(spark: SparkSession, base_dir: str, destination: str | None = None) -> DataFrame:
@@ -451,12 +465,20 @@ def dead_letter_error_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     return DL.dead_letter_error_mix(read_table(spark, base_dir, "dead_letter_log"))
 
 
-def replay_dead_letters(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Earlier dead letters re-checked with today's parser."""
+def replay_dead_letters(spark: SparkSession, base_dir: str, destination: str | None = None) -> DataFrame:
+    """Re-check earlier dead letters with today's parser, send those that
+    decode on to the record sinks, and report on each letter."""
+    dest = destination or fresh_subdir(checkpoint_root(spark), "replayed")
+    records = replayed_records(spark, base_dir)
+    B.fan_out(B.BronzeOutputs(records, _no_letters(spark)), dest)
     report, _ = DL.replay_dead_letters(read_table(spark, base_dir, "dead_letter_log"))
     return report
 
 
+def _no_letters(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], "source_topic string, partition int, offset long, ts long, topic string, error string, lines array<string>")
+
+
 def replayed_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dead letters that decode now, as graded records ready for the sinks."""
     _, classified = DL.replay_dead_letters(read_table(spark, base_dir, "dead_letter_log"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -44,12 +45,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     On a cluster this is ``spark.checkpoint.dir`` as configured by the
-    operator.  Only when it is unset (local development and tests) a fresh
-    folder under the system temporary directory is taken and registered.
+    operator.  Only in local mode (development and tests) it may be unset; a
+    fresh folder under the system temporary directory is then taken and
+    registered.  On a cluster, other machines would not see such a folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured
+    if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     path = tempfile.mkdtemp(prefix="tidewire-ckpt-")
     spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,14 +54,21 @@ def _record_time() -> Column:
     return record_time(F.col("received_timestamp"), F.col("arrival_ts"))
 
 
-def write_hourly_parquet(records: DataFrame, destination: str, batch_id: int | None = None,
+def batch_name(records: DataFrame) -> str:
+    """A name for a set of records that depends on their source coordinates
+    only: a repeated run over the same input gets the same name."""
+    place = F.xxhash64("source_topic", "source_partition", "source_offset").cast("decimal(38,0)")
+    rows, total = records.agg(F.count(F.lit(1)), F.sum(place)).first()
+    return f"{rows}x{int(total or 0) % (1 << 64):016x}"
+
+
+def write_hourly_parquet(records: DataFrame, destination: str, batch: str | None = None,
                          max_records_per_file: int = 5_000_000) -> None:
-    """Snappy Parquet under ``year=/month=/day=/hour=`` folders.
+    """Snappy Parquet under ``year=/month=/day=/hour=/batch=`` folders.
 
-    A batch job replaces the destination, so a re-run never duplicates rows.
-    A micro-batch writes below a ``batch=<id>`` level and replaces only that
-    batch's folders (dynamic partition overwrite), so a replayed batch
-    overwrites its own earlier attempt.
+    ``batch`` names the input (by default ``batch_name``).  Only folders of
+    the same batch are replaced, so a repeated run never duplicates rows and
+    other batches written to the same destination stay.
 
     Rows are range-partitioned on the record time: each task holds a
     contiguous stretch of time and so writes files for few hours, while the
@@ -67,20 +76,12 @@ def write_hourly_parquet(records: DataFrame, destination: str, batch_id: int | N
     shuffle by hour would send a whole hour to one task).  Files are capped
     at ``max_records_per_file`` rows.
     """
-    rows = hour_partitions(records)
-    parts = list(HOUR_COLUMNS)
-    if batch_id is not None:
-        rows = rows.withColumn("batch", F.lit(int(batch_id)))
-        parts.append("batch")
+    batch = batch_name(records) if batch is None else batch
+    parts = [*HOUR_COLUMNS, "batch"]
+    rows = hour_partitions(records).withColumn("batch", F.lit(str(batch)))
     spread = rows.repartitionByRange(_record_time()).sortWithinPartitions(*parts)
-    writer = (
-        spread.write.option("compression", "snappy")
-        .option("maxRecordsPerFile", max_records_per_file).partitionBy(*parts)
-    )
-    if batch_id is None:
-        writer.mode("overwrite").parquet(destination)
-    else:
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(destination)
+    writer = spread.write.option("compression", "snappy").option("maxRecordsPerFile", max_records_per_file)
+    writer.partitionBy(*parts).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(destination)
 
 
 def read_hourly_parquet(spark: SparkSession, destination: str, schema) -> DataFrame:
@@ -89,7 +90,7 @@ def read_hourly_parquet(spark: SparkSession, destination: str, schema) -> DataFr
     for c in HOUR_COLUMNS:
         if c not in full.fieldNames():
             full = full.add(c, "string")
-    return spark.read.schema(full).parquet(destination)
+    return spark.read.schema(full).parquet(destination).drop("batch")
 
 
 def write_snapshot(df: DataFrame, table_root: str, version: str) -> str:
@@ -103,11 +104,13 @@ def write_snapshot(df: DataFrame, table_root: str, version: str) -> str:
     """
     spark = df.sparkSession
     root = table_root.rstrip("/")
-    path = f"{root}/snapshot={version}"
+    # A folder of its own for every attempt: what a crashed one left behind
+    # neither stops this one nor shows up later.
+    path = f"{root}/snapshot={version}-{uuid.uuid4().hex[:12]}"
     df.write.mode("error").parquet(path)
     hpath = spark._jvm.org.apache.hadoop.fs.Path
     pointer = hpath(f"{root}/_SNAPSHOT_{version}")
-    tmp = hpath(f"{root}/._SNAPSHOT_{version}.tmp")
+    tmp = hpath(f"{root}/._SNAPSHOT_{version}-{uuid.uuid4().hex[:12]}.tmp")
     fs = pointer.getFileSystem(spark._jsc.hadoopConfiguration())
     out = fs.create(tmp, False)
     out.write(bytearray(path.encode("utf-8")))
@@ -128,8 +131,16 @@ def read_snapshot(spark: SparkSession, table_root: str) -> DataFrame:
     pointers = [n for n in names if n.startswith("_SNAPSHOT_")]
     if not pointers:
         raise FileNotFoundError(f"no published snapshot under {root}")
-    return spark.read.parquet(f"{root}/snapshot={pointers[-1][len('_SNAPSHOT_'):]}")
-
-
-def json_value_column(cols: list[str]) -> Column:
-    return F.to_json(F.struct(*[F.col(c) for c in cols]))
+    stream = fs.open(hpath(f"{root}/{pointers[-1]}"))
+    try:
+        path = spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return spark.read.parquet(path)
+
+
+def publish_json(messages: DataFrame, path: str) -> DataFrame:
+    """Write topic messages as JSON lines into a new folder and return them
+    read back."""
+    messages.write.mode("error").json(path)
+    return messages.sparkSession.read.schema(messages.schema).json(path)

@@ -47,8 +47,14 @@ def assembled_messages_stream(lines: DataFrame, ttl_seconds: int = 30, deduplica
 
 
 def ingest_lines_stream(records: DataFrame, topics=DEFAULT_TOPICS) -> DataFrame:
-    lines = records_to_lines(records, topics)
-    return lines.withWatermark("arrival_ts", COPY_DELAY).dropDuplicatesWithinWatermark(LINE_KEY)
+    """Raw lines from topic records, copies dropped.
+
+    Seen coordinates are forgotten a day after they were read, not by the
+    records' own times, so partitions may lie any time apart and none of their
+    records is late.
+    """
+    lines = records_to_lines(records, topics).withColumn("_read_at", F.current_timestamp())
+    return lines.withWatermark("_read_at", COPY_DELAY).dropDuplicatesWithinWatermark(LINE_KEY).drop("_read_at")
 
 
 def _parquet_sink(stream: DataFrame, path: str, checkpoint: str):
@@ -177,8 +183,8 @@ def run_bronze_stream(spark: SparkSession, topic_records: DataFrame, code_rules:
     reads the records the first wrote and pairs Class B static parts (pair
     state) into their own folder.  Returns graded records plus merges."""
     source, sink, ckpt = _replay(spark, topic_records, "timestamp", "bronze-stream", slices)
-    lines = ingest_lines_stream(read_replay(spark, source, topic_records.schema))
-    messages = message_facts(assembled_messages_stream(lines, deduplicated=True))
+    lines = records_to_lines(read_replay(spark, source, topic_records.schema))
+    messages = message_facts(assembled_messages_stream(lines))
     run_available(messages.writeStream.foreachBatch(bronze_stream_batch(code_rules, sink)), ckpt)
     bronze_path = os.path.join(sink, "bronze")
     written = spark.read.parquet(bronze_path)
