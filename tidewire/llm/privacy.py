@@ -63,12 +63,10 @@ def _count(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long")
 
 
-def located(text: Column, matches: Column, pattern: str, kind: str) -> Column:
-    """The matches as ``kind, start, end, value``, in code points.
-
-    The text between the matches tells where they are.
-    """
-    between = F.split(text, pattern)
+def located(matches: Column, between: Column, kind: str) -> Column:
+    """The matches as ``kind, start, end, value``, in code points, from the
+    texts between them.  Both must be plain columns: an expression would be
+    computed anew for every match."""
     at = F.aggregate(
         F.sequence(F.lit(0), F.size(matches) - 1),
         F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>").alias("spans")),
@@ -92,7 +90,9 @@ def with_spans(docs: DataFrame, keep: list[str]) -> DataFrame:
     rows = docs.select(*keep, text.alias("_text"))
     patterns = PATTERNS | {NAME: NAME_PATTERN}
     rows = rows.withColumns({f"_{kind}": F.regexp_extract_all("_text", F.lit(pattern), F.lit(0)) for kind, pattern in patterns.items()})
-    rows = rows.withColumns({f"_at_{kind}": located(F.col("_text"), F.col(f"_{kind}"), pattern, kind) for kind, pattern in patterns.items()})
+    between = {f"_not_{kind}": F.when(F.size(f"_{kind}") > 0, F.split("_text", pattern)) for kind, pattern in patterns.items()}
+    rows = rows.withColumns(between)
+    rows = rows.withColumns({f"_at_{kind}": located(F.col(f"_{kind}"), F.col(f"_not_{kind}"), kind) for kind in patterns})
     checked = [_valid(F.col(f"_at_{kind}"), kind) for kind in KINDS]
     return rows.select(*keep, F.concat(*checked).alias("_spans"), F.col(f"_at_{NAME}").alias("_names"))
 
