@@ -15,6 +15,7 @@ from tidewire.session import checkpoint_root, fresh_subdir
 from tidewire.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 URL_RULES = [
     ("allow", "org/"),
     ("block", "example.org/es/"),
@@ -24,9 +25,13 @@ URL_RULES = [
 ]
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """A vocabulary file in ``folder``, by default ``TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def piece_model(folder: str | None = None) -> str:
-    """The SentencePiece model in ``folder``, by default ``TOKENIZER_DIR``."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    return tokenizer_file(PIECE_MODEL, folder)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +41,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents tokenised and packed into rows of 2,048 ids."""
-    return packing.pack_documents(read_table(spark, folder, "documents"), piece_model())
+    return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file(BYTE_RANKS))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,14 +8,18 @@ over the possible amounts of room finds that row in logarithmic time.
 
 from __future__ import annotations
 
-from array import array
+import base64
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
+import tiktoken
 from pyspark.sql import DataFrame
 
 from tidewire.llm.common import map_rows
-from tidewire.llm.pieces import codec
+
+# Splits a text into the stretches that byte-pair merging stays within.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 PACK_SCHEMA = (
     "pack string, doc_ids array<long>, parts array<int>, cumulative_lengths array<int>, "
@@ -23,6 +27,14 @@ PACK_SCHEMA = (
 )
 
 
+@cache
+def byte_encoder(rank_file: str) -> tiktoken.Encoding:
+    """The byte-level BPE of a rank file, loaded once per process."""
+    with open(rank_file, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 class RoomTree:
     """Open rows by remaining room; finds the least room of at least ``n``."""
 
@@ -75,7 +87,7 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return rows
 
 
-def pack_parts(parts: list[tuple[int, int, array]], capacity: int, padding: int) -> list[tuple]:
+def pack_parts(parts: list[tuple[int, int, np.ndarray]], capacity: int, padding: int) -> list[tuple]:
     """Rows of ``PACK_SCHEMA`` from parts (document id, part number, ids)."""
     packs = []
     for row in best_fit([len(ids) for _, _, ids in parts], capacity):
@@ -90,7 +102,7 @@ def pack_parts(parts: list[tuple[int, int, array]], capacity: int, padding: int)
 
 
 def pack_documents(
-    docs: DataFrame, model_file: str, capacity: int = 2048, padding: int = 0, tokens_at_once: int = 2_000_000
+    docs: DataFrame, rank_file: str, capacity: int = 2048, tokens_at_once: int = 2_000_000
 ) -> DataFrame:
     """Tokenise whole texts and pack them into rows of ``capacity`` ids.
 
@@ -102,27 +114,29 @@ def pack_documents(
     ``pack`` names the row by its first segment.
 
     Every task packs its own documents, ``tokens_at_once`` at a time, so
-    nothing is shuffled and memory stays bounded.  Each text ends with the end
-    id; a null or empty text is that id alone.  Rows with the same id are
+    nothing is shuffled and memory stays bounded.  Each text ends with the
+    first free id, which also fills what is left of a row; a null or empty
+    text is that id alone.  Rows with the same id are
     packed each; other columns are ignored.
     """
 
     def run(batches: Iterator[list]) -> Iterator[list]:
-        model = codec(model_file)
-        if len(model.pieces) > 1 << 16:
+        encoder = byte_encoder(rank_file)
+        end = encoder.max_token_value + 1
+        if end >= 1 << 16:
             raise ValueError("ids must fit 16 bits")
-        parts: list[tuple[int, int, array]] = []
+        parts: list[tuple[int, int, np.ndarray]] = []
         held = 0
         for doc_ids, texts in batches:
             for doc_id, text in zip(doc_ids, texts):
-                ids = array("H", model.encode(text or ""))
+                ids = np.append(encoder.encode_to_numpy(text or "", disallowed_special=()), end).astype("<u2")
                 parts.extend((doc_id, k, ids[at : at + capacity]) for k, at in enumerate(range(0, len(ids), capacity)))
                 held += len(ids)
                 if held >= tokens_at_once:
-                    yield list(zip(*pack_parts(parts, capacity, padding)))
+                    yield list(zip(*pack_parts(parts, capacity, end)))
                     parts, held = [], 0
         if parts:
-            yield list(zip(*pack_parts(parts, capacity, padding)))
+            yield list(zip(*pack_parts(parts, capacity, end)))
 
     return map_rows(docs, ["doc_id", "text"], PACK_SCHEMA, run)
 
