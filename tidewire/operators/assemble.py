@@ -12,19 +12,19 @@ buffer is always empty at a session start.  In a session whose lines share
 one total ``T`` the buffer simply fills in consecutive chunks of
 ``max(T, 1)`` lines, so a line's message is ``index_in_session // T``: a
 closed form over two ordered scans (see ``scan.py``) that stays parallel
-for hot keys.  Sessions mixing totals (junk headers) are folded line by
-line with ``applyInPandas``, one session per group.
+for hot keys.  Sessions mixing totals, as those of busy keys do, are worked
+through in chunks (see ``mixed_totals.py``).
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.functions.fence import fence
 from tidewire.operators.lines import ARRIVAL_ORDER, tag_columns, with_header, with_sentence, with_sentence_facts
+from tidewire.operators.mixed_totals import number_mixed_messages
 from tidewire.operators.scan import ordered_scan, time_bucket
 from tidewire.session import materialize
 
@@ -59,25 +59,6 @@ def line_struct() -> Column:
     )
 
 
-def _mixed_fold(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Sequential buffer rule over one session whose lines mix totals.
-
-    Sets ``_msg_end`` (session index of the completing line) on every line
-    that joins a message; other columns pass through unchanged.
-    """
-    pdf = pdf.sort_values("_idx").reset_index(drop=True)
-    ends: list[int | None] = [None] * len(pdf)
-    count = 0
-    for i, total in enumerate(pdf["total"].tolist()):
-        count += 1
-        if count >= total:
-            for j in range(i - count + 1, i + 1):
-                ends[j] = i
-            count = 0
-    pdf["_msg_end"] = pd.array(ends, dtype="Int64")
-    return pdf
-
-
 def message_columns(lines: str) -> list[Column]:
     """Message-level columns from an array of line structs in message order
     (fields as built by ``line_struct``)."""
@@ -120,8 +101,8 @@ def fragment_sessions(frags: DataFrame, ttl_seconds: int, bucket_seconds: int,
 
 
 def _assign_messages(frags: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """Adds ``_msg_end`` (session index of the completing line, or null) and
-    ``_open`` (the line's session is its key's last)."""
+    """Adds ``_msg`` (session index of the message's first line, null where it
+    never completes) and ``_open`` (the line's session is its key's last)."""
     key = key or FRAGMENT_KEY
     skey = [*key, "_sess"]
     sessions = frags.groupBy(*skey).agg(
@@ -135,15 +116,13 @@ def _assign_messages(frags: DataFrame, key: list[str] | None = None) -> DataFram
     size = F.greatest(F.col("_tmin"), F.lit(1)).cast("long")
     chunk = F.floor(F.col("_idx") / size)
     uniform = uniform.withColumn(
-        "_msg_end", F.when((chunk + 1) * size <= F.col("_sn"), chunk * size + size - 1).cast("long")
+        "_msg", F.when((chunk + 1) * size <= F.col("_sn"), chunk * size).cast("long")
     )
-    # Sessions mixing totals are rare (junk headers); when there are none the
-    # plan stays free of Python.  The check reads the small session table.
+    # When no session mixes totals the plan stays free of Python.  The check
+    # reads the small session table.
     if sessions.filter(F.col("_tmin") != F.col("_tmax")).limit(1).count() == 0:
         return uniform
-    mixed = frags.filter(F.col("_tmin") != F.col("_tmax")).withColumn("_msg_end", F.lit(None).cast("long"))
-    folded = mixed.groupBy(*skey).applyInPandas(_mixed_fold, mixed.schema)
-    return uniform.unionByName(folded)
+    return uniform.unionByName(number_mixed_messages(frags.filter(F.col("_tmin") != F.col("_tmax")), skey))
 
 
 def assemble_messages(
@@ -179,13 +158,13 @@ def assemble_messages(
 
     frags = fragment_sessions(annotated.filter(~alone_cond), ttl_seconds, bucket_seconds, key)
     frags = _assign_messages(frags, key)
-    grouped = frags.filter(F.col("_msg_end").isNotNull()).groupBy(*key, "_sess", "_msg_end")
+    grouped = frags.filter(F.col("_msg").isNotNull()).groupBy(*key, "_sess", "_msg")
     msgs = grouped.agg(
         F.array_sort(F.collect_list(line_struct())).alias("_ls"),
         F.max_by(F.struct(*MESSAGE_COORDS), F.col("_pos")).alias("_c"),
     )
     assembled = msgs.select(*[F.col("_c")[c].alias(c) for c in MESSAGE_COORDS], *message_columns("_ls"))
-    leftovers = frags.filter(F.col("_msg_end").isNull()).select(
+    leftovers = frags.filter(F.col("_msg").isNull()).select(
         "source_topic",
         "partition",
         "offset",
