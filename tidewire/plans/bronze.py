@@ -58,7 +58,7 @@ def bronze(raw_lines: DataFrame, code_rules: DataFrame, fragment_ttl_seconds: in
 
 
 def fan_out(outputs: BronzeOutputs, destination: str, publish_topics: bool = True,
-            batch_id: int | None = None) -> dict[str, str]:
+            batch: str | None = None) -> dict[str, str]:
     """Write hourly Parquet always; JSON records and dead letters unless
     ``publish_topics`` is off.  Topic outputs are written as JSON-lines
     folders here; ``kafka_writer`` sends the same frames to a broker."""
@@ -66,7 +66,7 @@ def fan_out(outputs: BronzeOutputs, destination: str, publish_topics: bool = Tru
     records = outputs.records.persist(StorageLevel.MEMORY_AND_DISK)
     letters = outputs.dead_letters.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        batch = S.batch_name(records) if batch_id is None else str(batch_id)
+        batch = batch or S.batch_name(records)
         paths = {"bronze": f"{destination}/bronze"}
         S.write_hourly_parquet(records, paths["bronze"], batch)
         if publish_topics:

@@ -28,33 +28,28 @@ from tidewire.streaming.stateful import (
     dedup_reports_stream,
     merge_static_parts_stream,
     message_facts,
+    with_read_time,
 )
 
-# Copies of one source record share their arrival time; a day bounds the
-# dedup state while covering any overlap of exports.
-COPY_DELAY = "1 day"
-
 
 def distinct_stream_lines(lines: DataFrame) -> DataFrame:
-    return lines.withWatermark("arrival_ts", COPY_DELAY).dropDuplicatesWithinWatermark(LINE_KEY)
+    """Each line once, with ``_read_at``, the time it was read.
 
+    Seen coordinates are forgotten a day after they were read, not by the
+    lines' own times, so partitions may lie any time apart and none of their
+    lines is late.
+    """
+    return with_read_time(lines).dropDuplicatesWithinWatermark(LINE_KEY)
 
-def assembled_messages_stream(lines: DataFrame, ttl_seconds: int = 30, deduplicated: bool = False) -> DataFrame:
-    """Messages from a stream of raw lines; copies of a line count once
-    (skip with ``deduplicated`` when the source already dropped them)."""
-    distinct = lines if deduplicated else distinct_stream_lines(lines)
-    return assemble_fragments_stream(annotate_lines(normalize_lines(distinct)), ttl_seconds, delay=None)
 
+def assembled_messages_stream(lines: DataFrame, ttl_seconds: int = 30) -> DataFrame:
+    """Messages from a stream of raw lines; copies of a line count once."""
+    return assemble_fragments_stream(annotate_lines(normalize_lines(distinct_stream_lines(lines))), ttl_seconds)
 
-def ingest_lines_stream(records: DataFrame, topics=DEFAULT_TOPICS) -> DataFrame:
-    """Raw lines from topic records, copies dropped.
 
-    Seen coordinates are forgotten a day after they were read, not by the
-    records' own times, so partitions may lie any time apart and none of their
-    records is late.
-    """
-    lines = records_to_lines(records, topics).withColumn("_read_at", F.current_timestamp())
-    return lines.withWatermark("_read_at", COPY_DELAY).dropDuplicatesWithinWatermark(LINE_KEY).drop("_read_at")
+def ingest_lines_stream(records: DataFrame, topics=DEFAULT_TOPICS) -> DataFrame:
+    """Raw lines from topic records, copies dropped."""
+    return distinct_stream_lines(records_to_lines(records, topics)).drop("_read_at")
 
 
 def _parquet_sink(stream: DataFrame, path: str, checkpoint: str):
@@ -77,7 +72,8 @@ def run_assemble_fragments(spark: SparkSession, lines: DataFrame, slices: int =
 
 def run_merge_static_parts(spark: SparkSession, reports: DataFrame, slices: int = 4, ttl_seconds: int = 300) -> DataFrame:
     source, sink, ckpt = _replay(spark, reports, "arrival_ts", "pair-stream", slices)
-    _parquet_sink(merge_static_parts_stream(read_replay(spark, source, reports.schema), ttl_seconds), sink, ckpt)
+    merged = merge_static_parts_stream(read_replay(spark, source, reports.schema), ttl_seconds)
+    _parquet_sink(merged.drop("arrival_ts"), sink, ckpt)
     return spark.read.parquet(sink)
 
 
@@ -163,37 +159,69 @@ def run_station_hourly_counts(spark: SparkSession, reports: DataFrame, slices: i
     return station_hourly_counts(S.read_snapshot(spark, sink))
 
 
+def _bronze_outputs(messages: DataFrame) -> B.BronzeOutputs:
+    """Decoded records, not graded yet, and dead letters of some messages."""
+    classified = D.classify_messages(messages)
+    records = B.with_asm(D.to_records(D.valid_messages(classified)))
+    return B.BronzeOutputs(records.withColumn("type24_joined", F.lit(None).cast("boolean")), D.dead_letters(classified))
+
+
 def bronze_stream_batch(code_rules: DataFrame, destination: str, publish_topics: bool = True):
-    """A ``foreachBatch`` function grading each micro-batch of decoded
-    messages and fanning it out (idempotent per batch id)."""
+    """A ``foreachBatch`` function grading each micro-batch of messages and
+    fanning it out (idempotent per batch id)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = D.classify_messages(batch)
-        records = B.with_asm(D.to_records(D.valid_messages(classified)))
-        graded = Q.grade_records(records.withColumn("type24_joined", F.lit(None).cast("boolean")), Q.code_tables(code_rules))
-        B.fan_out(B.BronzeOutputs(graded, D.dead_letters(classified)), destination, publish_topics, batch_id)
+        outputs = _bronze_outputs(batch)
+        outputs.records = Q.grade_records(outputs.records, Q.code_tables(code_rules))
+        B.fan_out(outputs, destination, publish_topics, str(batch_id))
 
     return write
 
 
+def merged_records_batch(code_rules: DataFrame, no_messages: DataFrame, destination: str, publish_topics: bool = True):
+    """A ``foreachBatch`` function sending merged Class B static records the way
+    of all others, under part A's topic (idempotent per batch id).
+    ``no_messages`` is an empty table of messages; it gives the layout."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        merged = batch.withColumn("source_topic", F.col("topic")).drop("topic")
+        outputs = _bronze_outputs(no_messages)
+        records = outputs.records.unionByName(merged, allowMissingColumns=True)
+        outputs.records = Q.grade_records(records, Q.code_tables(code_rules))
+        B.fan_out(outputs, destination, publish_topics, f"merged-{batch_id}")
+
+    return write
+
+
+def advance_bronze(topic_records: DataFrame, code_rules: DataFrame, destination: str, checkpoint: str,
+                   pair_ttl_seconds: int = 300) -> None:
+    """The main job over a stream of topic records, from its checkpoint up to
+    all that is available now.
+
+    One query ingests, cleans and reassembles (fragment state) and stores the
+    messages; Spark's file sink logs which files count, so a repeated batch is
+    never read twice.  Two more queries read them: one decodes, grades and fans
+    out; one pairs Class B static parts (pair state) and sends the merged
+    records through the same sinks.
+    """
+    spark = topic_records.sparkSession
+    messages = message_facts(assembled_messages_stream(records_to_lines(topic_records)))
+    path = os.path.join(destination, "messages")
+    _parquet_sink(messages, path, os.path.join(checkpoint, "messages"))
+    stored = spark.readStream.schema(messages.schema).parquet(path)
+    write_records = bronze_stream_batch(code_rules, destination)
+    run_available(stored.writeStream.foreachBatch(write_records), os.path.join(checkpoint, "records"))
+    # Payloads of static data reports (type 24) start with H.
+    static = _bronze_outputs(stored.filter(F.col("payload").startswith("H"))).records
+    write_merged = merged_records_batch(code_rules, spark.createDataFrame([], messages.schema), destination)
+    merges = merge_static_parts_stream(static, pair_ttl_seconds)
+    run_available(merges.writeStream.foreachBatch(write_merged), os.path.join(checkpoint, "merged"))
+
+
 def run_bronze_stream(spark: SparkSession, topic_records: DataFrame, code_rules: DataFrame, slices: int = 4,
                       pair_ttl_seconds: int = 300) -> DataFrame:
-    """The main job as two continuous queries: the first ingests, cleans,
-    reassembles (fragment state), decodes, grades and fans out; the second
-    reads the records the first wrote and pairs Class B static parts (pair
-    state) into their own folder.  Returns graded records plus merges."""
+    """The main job over a replay of topic records; returns the graded records
+    it wrote, merged ones included."""
     source, sink, ckpt = _replay(spark, topic_records, "timestamp", "bronze-stream", slices)
-    lines = records_to_lines(read_replay(spark, source, topic_records.schema))
-    messages = message_facts(assembled_messages_stream(lines))
-    run_available(messages.writeStream.foreachBatch(bronze_stream_batch(code_rules, sink)), ckpt)
-    bronze_path = os.path.join(sink, "bronze")
-    written = spark.read.parquet(bronze_path)
-    merged_path = os.path.join(sink, "merged")
-    records = spark.readStream.schema(written.schema).parquet(bronze_path)
-    merges = merge_static_parts_stream(records.drop("batch", "year", "month", "day", "hour"), pair_ttl_seconds)
-    _parquet_sink(merges, merged_path, ckpt + "-pairs")
-    records_layout = written.drop("batch", "year", "month", "day", "hour")
-    empty = records_layout.drop("violations", "record_quality").limit(0)
-    merged = empty.unionByName(spark.read.parquet(merged_path).drop("topic"), allowMissingColumns=True)
-    graded_merges = Q.grade_records(merged, Q.code_tables(code_rules))
-    return records_layout.unionByName(graded_merges)
+    advance_bronze(read_replay(spark, source, topic_records.schema), code_rules, sink, ckpt, pair_ttl_seconds)
+    return spark.read.parquet(os.path.join(sink, "bronze")).drop("batch", *S.HOUR_COLUMNS)
