@@ -81,7 +81,7 @@ class Fingerprinter:
         without any has the fingerprint ``-``.
         """
         terms = terms_of(text)
-        places = sorted(self.place[term] for term in terms if term in self.place)
+        places = sorted(map(self.place.__getitem__, self.place.keys() & terms))
         if places:
             chosen, steps = [self.lexicon[i] for i in places], self.steps[places]
         elif terms:
@@ -132,7 +132,9 @@ def fingerprint_texts(rows: DataFrame, columns: Sequence[str], lexicon: Sequence
         if not made:
             made.append(Fingerprinter(shared.value))
         for batch in batches:
-            yield batch[: len(keep)] + [[made[0](text) for text in texts] for texts in batch[len(keep) :]]
+            # Texts that a batch holds more than once are fingerprinted once.
+            prints = {text: made[0](text) for text in set().union(*batch[len(keep) :])}
+            yield batch[: len(keep)] + [[prints[text] for text in texts] for texts in batch[len(keep) :]]
 
     kept = ", ".join(f"`{name}` {rows.schema[name].dataType.simpleString()}" for name in keep)
     prints = ", ".join(f"`{name}_fingerprint` string" for name in columns)
