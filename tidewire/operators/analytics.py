@@ -327,3 +327,24 @@ def weather_hourly_by_sender(weather: DataFrame) -> DataFrame:
         F.avg("wave_height").alias("mean_wave_height"),
         F.max("wind_gust").alias("max_wind_gust"),
     )
+
+
+def missing_hours(hours: DataFrame, step: int = 10_000) -> DataFrame:
+    """``source_topic, hour_start`` for every hour of the overall range that a
+    topic lacks, from the hours that each topic has.
+
+    One record with a wrong clock can stretch the range over millennia.  The
+    range is therefore laid out in steps of ``step`` hours, dealt to tasks,
+    before each step becomes single hours.
+    """
+    number = F.floor(F.unix_seconds("hour_start") / 3600)
+    everything = Window.partitionBy()
+    # One row per topic, so one small window gives every topic the same range.
+    topics = hours.groupBy("source_topic").agg(F.min(number).alias("_lo"), F.max(number).alias("_hi")).select(
+        "source_topic", F.min("_lo").over(everything).alias("_lo"), F.max("_hi").over(everything).alias("_hi")
+    )
+    steps = topics.select("source_topic", "_hi", F.explode(F.sequence("_lo", "_hi", F.lit(step).cast("long"))).alias("_from"))
+    last = F.least(F.col("_from") + step - 1, F.col("_hi"))
+    grid = steps.repartition("source_topic", "_from").select("source_topic", F.explode(F.sequence("_from", last)).alias("_hour"))
+    grid = grid.select("source_topic", F.timestamp_seconds(F.col("_hour") * 3600).alias("hour_start"))
+    return grid.join(hours, ["source_topic", "hour_start"], "left_anti")

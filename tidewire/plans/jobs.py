@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.functions.timecols import hour_start, record_time
@@ -300,17 +300,7 @@ def feed_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     hours = _reports(spark, base_dir).select(
         "source_topic", hour_start(record_time(F.col("received_timestamp"), F.col("arrival_ts"))).alias("hour_start")
     ).distinct()
-    # (topic, hour) pairs are few (topics x hours), so one small window gives
-    # every topic the overall range.
-    everything = Window.partitionBy()
-    topics = hours.groupBy("source_topic").agg(F.min("hour_start").alias("_lo"), F.max("hour_start").alias("_hi"))
-    topics = topics.select(
-        "source_topic", F.min("_lo").over(everything).alias("_lo"), F.max("_hi").over(everything).alias("_hi")
-    )
-    grid = topics.select(
-        "source_topic", F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start")
-    )
-    return grid.join(hours, ["source_topic", "hour_start"], "left_anti")
+    return A.missing_hours(hours)
 
 
 def dead_letter_rate(spark: SparkSession, base_dir: str, threshold: float = 0.01) -> DataFrame:
