@@ -31,6 +31,7 @@ from tidewire.llm.common import map_rows, stored
 LEAST_REVISIT_BYTES = 1000
 PACKAGE_BYTES = 64_000_000
 RANGE_BYTES = 16_000_000
+RANGES_PER_TASK = 32
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
@@ -279,7 +280,11 @@ def read_packages(packages: DataFrame, with_payload: bool = True) -> DataFrame:
                     at += size
                 yield list(zip(*rows))
 
-    ranges = map_rows(packages, ["package"], "package string, start long, lengths array<long>", list_ranges)
-    dealt = ranges.repartition(F.col("package"), F.col("start"))
+    ranges = stored(map_rows(packages, ["package"], "package string, start long, lengths array<long>", list_ranges), "record-ranges")
+    # The rows are tiny, but each stands for up to RANGE_BYTES to read, which
+    # adaptive execution can't know; so the number of tasks is set here.
+    n_ranges, usual = ranges.count(), int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(1, min(n_ranges, usual), -(-n_ranges // RANGES_PER_TASK))
+    dealt = ranges.repartition(tasks, "package", "start")
     schema = "page_id long, url string, record_type string, payload_bytes long, payload_digest string, refers_to long"
     return map_rows(dealt, ["package", "start", "lengths"], schema + (", payload binary" if with_payload else ""), read)
