@@ -24,8 +24,8 @@ from tidewire.llm.common import map_rows
 
 TERM = re.compile(r"\w+")
 LEXICONS = 32
+STEPS = 16
 DIGITS = 8
-EMPTY = "0" * DIGITS
 TERMS_AT_ONCE = 1_000_000
 
 
@@ -74,11 +74,14 @@ class Fingerprinter:
         self.steps = np.array([thinning(term) for term in lexicon]).reshape(-1, LEXICONS)
 
     def __call__(self, text: str | None) -> str:
-        """``step:hashes``: one hash per random lexicon, at the step of
-        thinning that suits the text and at the next one.
-
-        A text without terms of the lexicon is judged by all its terms; one
-        without any has the fingerprint ``-``.
+        """``step:hashes``: the step of thinning that suits the text, and for
+        each random lexicon its hashes at this and all further steps.
+
+        A hash is followed by the last step at which it holds, as a letter or
+        digit; the hashes of a lexicon stand in the order of these steps, those
+        of different lexicons are comma-joined.  A text without terms of the
+        lexicon is judged by all its terms; one without any has the
+        fingerprint ``-``.
         """
         terms = terms_of(text)
         places = sorted(map(self.place.__getitem__, self.place.keys() & terms))
@@ -89,21 +92,34 @@ class Fingerprinter:
             steps = np.array([thinning(term) for term in chosen])
         else:
             return "-"
-        step = len(chosen).bit_length()
-        return f"{step}:" + self._hashes(chosen, steps >= step) + self._hashes(chosen, steps > step)
+        step = min(len(chosen).bit_length(), STEPS)
+        return f"{step}:" + ",".join(self._hashes(chosen, steps, step))
 
     @staticmethod
-    def _hashes(terms: list[str], held: np.ndarray) -> str:
-        parts: list[list[str]] = [[] for _ in range(LEXICONS)]
-        for i, lexicon in np.argwhere(held).tolist():
-            parts[lexicon].append(terms[i])
-        return "".join(xxhash.xxh32_hexdigest(" ".join(part)) if part else EMPTY for part in parts)
+    def _hashes(terms: list[str], steps: np.ndarray, least: int) -> list[str]:
+        held: list[list[tuple[int, str]]] = [[] for _ in range(LEXICONS)]
+        rows, lexicons = np.nonzero(steps >= least)
+        for i, lexicon, last in zip(rows.tolist(), lexicons.tolist(), steps[rows, lexicons].tolist()):
+            held[lexicon].append((last, terms[i]))
+        return ["".join(_hash_until(last, part) for last in sorted({last for last, _ in part})) for part in held]
+
+
+def _hash_until(last: int, held: list[tuple[int, str]]) -> str:
+    return xxhash.xxh32_hexdigest(" ".join(term for step, term in held if step >= last)) + np.base_repr(last, 36)
+
+
+def _hash_at(step: int, hashes: str) -> str:
+    """The hash of one lexicon at a step; empty if no term is left there."""
+    for end in range(DIGITS, len(hashes), DIGITS + 1):
+        if int(hashes[end], 36) >= step:
+            return hashes[end - DIGITS : end]
+    return ""
 
 
 def likeness(left: str | None, right: str | None) -> float:
     """Share of equal hashes, from 0 to 1, of those that either text has.
 
-    Texts whose numbers of terms differ more than about fourfold are unlike.
+    Both are compared at the step of the text with more terms.
     """
     if left is None or right is None:
         return 0.0
@@ -112,12 +128,9 @@ def likeness(left: str | None, right: str | None) -> float:
     if "-" in (left, right):
         return 0.0
     (a, left), (b, right) = (x.split(":") for x in (left, right))
-    step, width = max(int(a), int(b)), DIGITS * LEXICONS
-    if abs(int(a) - int(b)) > 1:
-        return 0.0
-    left, right = (x[width * (step - int(own)) :][:width] for x, own in ((left, a), (right, b)))
-    pairs = [(left[i : i + DIGITS], right[i : i + DIGITS]) for i in range(0, width, DIGITS)]
-    present = [pair for pair in pairs if pair != (EMPTY, EMPTY)]
+    step = max(int(a), int(b))
+    pairs = [(_hash_at(step, x), _hash_at(step, y)) for x, y in zip(left.split(","), right.split(","))]
+    present = [pair for pair in pairs if pair != ("", "")]
     return sum(x == y for x, y in present) / len(present) if present else 0.0
 
 
