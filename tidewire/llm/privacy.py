@@ -30,7 +30,12 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 # Capitalised words inside a sentence.
-NAME_PATTERN = r"(?<=[\p{Ll}\p{Nd},;:)] )\p{Lu}\p{L}{2,39}(?![\p{L}\p{N}@])"
+NAME_PATTERN = r"(?<=[\p{Ll}\p{Nd},;:)] )\p{Lu}\p{L}+(?![\p{L}\p{N}@])"
+# Chinese and Japanese put no spaces between words; there every two
+# neighbouring characters count as a word.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}]"
+IN_WORD = rf"[\p{{L}}\p{{M}}\p{{N}}_&&[^{UNSPACED[1:-1]}]]"
+WORD_PATTERN = rf"(?=({IN_WORD}++|{UNSPACED}{{2}}))(?:{IN_WORD}++|{UNSPACED})"
 PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 
@@ -84,49 +89,90 @@ def _next_span(done: Column, gap: Column, value: Column, kind: str) -> Column:
 
 
 def with_spans(docs: DataFrame, keep: list[str]) -> DataFrame:
-    """The columns ``keep``, then ``_spans`` (personal data by kind and start)
-    and ``_names`` (capitalised words), each an array of spans."""
+    """The columns ``keep``, then ``_text`` and ``_spans``: personal data by
+    kind and start."""
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(*keep, text.alias("_text"))
-    patterns = PATTERNS | {NAME: NAME_PATTERN}
-    rows = rows.withColumns({f"_{kind}": F.regexp_extract_all("_text", F.lit(pattern), F.lit(0)) for kind, pattern in patterns.items()})
-    between = {f"_not_{kind}": F.when(F.size(f"_{kind}") > 0, F.split("_text", pattern)) for kind, pattern in patterns.items()}
+    rows = rows.withColumns({f"_{kind}": F.regexp_extract_all("_text", F.lit(pattern), F.lit(0)) for kind, pattern in PATTERNS.items()})
+    between = {f"_not_{kind}": F.when(F.size(f"_{kind}") > 0, F.split("_text", pattern)) for kind, pattern in PATTERNS.items()}
     rows = rows.withColumns(between)
-    rows = rows.withColumns({f"_at_{kind}": located(F.col(f"_{kind}"), F.col(f"_not_{kind}"), kind) for kind in patterns})
+    rows = rows.withColumns({f"_at_{kind}": located(F.col(f"_{kind}"), F.col(f"_not_{kind}"), kind) for kind in PATTERNS})
     checked = [_valid(F.col(f"_at_{kind}"), kind) for kind in KINDS]
-    return rows.select(*keep, F.concat(*checked).alias("_spans"), F.col(f"_at_{NAME}").alias("_names"))
+    return rows.select(*keep, "_text", F.concat(*checked).alias("_spans"))
 
 
-def revealing_names(found: DataFrame, share: float = 0.8, least_documents: int = 3, reach: int = 100) -> DataFrame:
+def words_of(text: Column) -> Column:
+    """The distinct words of a text."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(WORD_PATTERN), F.lit(1)))
+
+
+def _surroundings(span: Column, reach: int) -> Column:
+    """The text within ``reach`` characters of a span, without cut words."""
+    first = F.greatest(span["start"] - reach, F.lit(0))
+    before = F.substring("_text", first + 1, span["start"] - first)
+    after = F.substring("_text", span["end"] + 1, F.lit(reach))
+    before = F.when(first > 0, F.regexp_replace(before, rf"^{IN_WORD}++", "")).otherwise(before)
+    after = F.when(F.length("_text") > span["end"] + reach, F.regexp_replace(after, rf"(?<!{IN_WORD}){IN_WORD}++$", "")).otherwise(after)
+    return F.concat_ws("\n", before, after)
+
+
+def revealing_names(docs: DataFrame, share: float = 0.8, least_documents: int = 3, reach: int = 100) -> DataFrame:
     """``name``: capitalised words that disclose a protected value.
 
-    A name counts with a value if it stands within ``reach`` characters of it
-    in at least ``least_documents`` documents; it discloses the value if it
-    carries at least ``share`` of its information.
+    A word discloses a value if it carries at least ``share`` of its
+    information and stands within ``reach`` characters of it in at least
+    ``least_documents`` documents.  Only words that are capitalised
+    inside a sentence near the value are weighed; they count wherever they stand.
     """
-    total = found.count()
-    values = found.select(F.explode(F.array_distinct(F.transform("_spans", lambda s: s["value"]))).alias("value")).groupBy("value").count()
-    names = found.select(F.explode(F.array_distinct(F.transform("_names", lambda s: s["value"]))).alias("name")).groupBy("name").count()
-    near = lambda value: F.filter("_names", lambda n: (n["start"] < value["end"] + reach) & (n["end"] > value["start"] - reach))
-    together = lambda value: F.transform(near(value), lambda n: F.struct(value["value"].alias("value"), n["value"].alias("name")))
-    close = found.select(F.explode(F.array_distinct(F.flatten(F.transform("_spans", together)))).alias("pair")).select("pair.*")
-    pairs = close.groupBy("value", "name").agg(F.count("*").alias("both")).filter(F.col("both") >= least_documents)
-    weighed = pairs.join(values.withColumnRenamed("count", "of_value"), "value").join(names.withColumnRenamed("count", "of_name"), "name")
+    near = F.transform("_spans", lambda s: F.struct(s["value"].alias("value"), _surroundings(s, reach).alias("passage")))
+    found = with_spans(docs, []).filter(F.size("_spans") > 0).select(F.monotonically_increasing_id().alias("row"), F.explode(near).alias("near"))
+    found = stored(found.select("row", "near.*"), "near-personal-data")
+    total = docs.count()
+    # One passage for each document and value, then equal ones together.
+    joined = found.groupBy("row", "value").agg(F.array_join(F.array_sort(F.collect_list("passage")), "\n").alias("passage"))
+    passages = joined.groupBy("value", "passage").agg(F.count("*").alias("documents"))
+    values = passages.groupBy("value").agg(F.sum("documents").alias("of_value"))
+    named = F.regexp_extract_all("passage", F.lit(NAME_PATTERN), F.lit(0))
+    words = passages.withColumn("named", named).select("value", "documents", "named", F.explode(words_of(F.col("passage"))).alias("name"))
+    pairs = words.filter(F.col("name").rlike(r"\p{L}")).groupBy("value", "name").agg(
+        F.sum("documents").alias("both"), F.max(F.array_contains("named", F.col("name"))).alias("named")
+    )
+    pairs = pairs.join(values, "value")
+    candidate = F.col("named")
+    pairs = stored(pairs.filter((F.col("both") >= least_documents) & (F.col("of_value") < total) & candidate), "names-near-personal-data")
+    names = _held_words(docs, pairs.select("name").distinct()).groupBy("name").agg(F.count("*").alias("of_name"))
     disclosed = F.log(total * F.col("both") / (F.col("of_value") * F.col("of_name")))
     carried = F.log(total / F.col("of_value"))
-    return weighed.filter((disclosed >= share * carried) & (carried > 0)).select("name").distinct()
+    return stored(pairs.join(names, "name").filter(disclosed >= share * carried).select("name").distinct(), "revealing-names")
+
+
+def _held_words(docs: DataFrame, names: DataFrame) -> DataFrame:
+    """``name, _id``: which of the names each document holds, anywhere."""
+    return docs.select(F.col("doc_id").alias("_id"), F.explode(words_of(F.col("text"))).alias("name")).join(names, "name")
 
 
-def names_to_hide(found: DataFrame, names: DataFrame) -> DataFrame:
-    """``_id, _hidden``: the revealing names that each document holds."""
-    held = found.select(F.col("doc_id").alias("_id"), F.explode(F.array_distinct(F.transform("_names", lambda s: s["value"]))).alias("name"))
-    return held.join(names, "name").groupBy("_id").agg(F.collect_set("name").alias("_hidden"))
+def with_all_spans(docs: DataFrame, keep: list[str], share: float, least_documents: int) -> DataFrame:
+    """``with_spans`` and ``_all``, which adds every occurrence of a revealing
+    name outside the other spans."""
+    names = revealing_names(docs, share, least_documents)
+    hidden = stored(_held_words(docs, names).groupBy("_id").agg(F.collect_set("name").alias("_hidden")), "names-to-hide")
+    rows = with_spans(docs.join(hidden, F.col("doc_id") == F.col("_id"), "left"), [*keep, "_hidden"])
+    rows = rows.withColumn("_pattern", _occurrences(F.col("_hidden")))
+    rows = rows.withColumn("_found", F.coalesce(F.regexp_extract_all("_text", F.col("_pattern"), F.lit(0)), F.array()))
+    rows = rows.withColumn("_between", F.when(F.size("_found") > 0, F.split("_text", F.col("_pattern"))))
+    rows = rows.withColumn("_names", located(F.col("_found"), F.col("_between"), NAME))
+    apart = lambda name: ~F.exists("_spans", lambda s: (s["start"] < name["end"]) & (s["end"] > name["start"]))
+    return rows.withColumn("_all", F.concat("_spans", F.filter("_names", apart)))
 
 
-def _all_spans(found: DataFrame, hidden: DataFrame) -> DataFrame:
-    joined = found.join(hidden, F.col("doc_id") == F.col("_id"), "left").drop("_id")
-    extra = F.filter("_names", lambda s: F.array_contains("_hidden", s["value"]))
-    return joined.withColumn("_all", F.concat("_spans", F.coalesce(extra, F.array())))
+def _occurrences(names: Column) -> Column:
+    """A pattern for the names as whole words.  Names without spaces around
+    them are pairs of characters that may overlap; their stretches join up."""
+    first, second = (lambda name, i=i: F.substring(name, i, 1) for i in (1, 2))
+    pair = lambda name: F.concat(first(name), F.lit("(?="), second(name), F.lit(")|(?<="), first(name), F.lit(")"), second(name))
+    word = lambda name: F.concat(F.lit(f"(?<!{IN_WORD})"), name, F.lit(f"(?!{IN_WORD})"))
+    each = F.transform(F.array_sort(names), lambda name: F.when(name.rlike(f"^{UNSPACED}"), pair(name)).otherwise(word(name)))
+    return F.when(F.size(names) > 0, F.concat(F.lit("(?:"), F.array_join(each, "|"), F.lit(")+")))
 
 
 def joined_spans(spans: Column) -> Column:
@@ -143,10 +189,9 @@ def find_personal_data(docs: DataFrame, share: float = 0.8, least_documents: int
     empty; rows that repeat an id share their revealing names; other columns
     are ignored.
     """
-    found = stored(with_spans(docs, ["doc_id"]), "personal-data")
-    hidden = names_to_hide(found, revealing_names(found, share, least_documents))
+    found = with_all_spans(docs, ["doc_id"], share, least_documents)
     counts = [_count(F.col("_spans"), kind).alias(f"n_{kind}") for kind in KINDS]
-    return _all_spans(found, hidden).select("doc_id", *counts, joined_spans(F.col("_spans")).alias("base_spans"), joined_spans(F.col("_all")).alias("spans"))
+    return found.select("doc_id", *counts, joined_spans(F.col("_spans")).alias("base_spans"), joined_spans(F.col("_all")).alias("spans"))
 
 
 def redacted(text: Column, spans: Column) -> Column:
@@ -171,14 +216,8 @@ def remove_personal_data(docs: DataFrame, share: float = 0.8, least_documents: i
     All rows and columns stay; ``n_chars``, where present, follows the text.
     Null texts stay null.
     """
-    found = stored(with_spans(docs, ["doc_id"]), "personal-data")
-    hidden = names_to_hide(found, revealing_names(found, share, least_documents))
-    # Only the names come from the join; the spans are found again in each row.
-    hidden = stored(hidden, "names-to-hide")
-    joined = docs.join(hidden, F.col("doc_id") == F.col("_id"), "left")
-    clean = with_spans(joined, [*docs.columns, "_hidden"])
-    extra = F.filter("_names", lambda s: F.array_contains("_hidden", s["value"]))
-    clean = clean.withColumn("text", redacted(F.col("text"), F.concat("_spans", F.coalesce(extra, F.array()))))
+    clean = with_all_spans(docs, docs.columns, share, least_documents)
+    clean = clean.withColumn("text", redacted(F.col("text"), F.col("_all")))
     if "n_chars" in docs.columns:
         clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return clean.select(*docs.columns)
