@@ -23,12 +23,15 @@ SENTENCE_MARK = re.compile(r"[.!?:;…。！？]")
 # Marks that stack up in decorated or shouted text: "!!", "***", "%%%".
 STACKED_MARKS = re.compile(r"[!?#*$%&~=_^]{2,}")
 SEPARATOR = re.compile(r"(?:^|\s)[|›»>·•/](?=\s|$)")
-NAVIGATION_WORDS = re.compile(
-    r"^\W*(?:home|menu|search|login|log in|sign in|sign up|register|next|previous|back to top|share|print|sitemap|"
-    r"skip to content|read more|startseite|anmelden|suche|accueil|connexion|recherche|inicio|buscar)"
-    r"(?:\s*[|›»>·•/-]?\s*\w+){0,3}\W*$",
-    re.IGNORECASE,
+NAVIGATION_WORD = (
+    r"^\W*(?:home|homepage|menu|search|login|log in|sign in|sign up|register|next|previous|back to top|share|print|sitemap|"
+    r"skip to content|read more|startseite|anmelden|registrieren|suche|suchen|accueil|connexion|recherche|rechercher|inicio|buscar)"
+    r"(?!\w|[-'’]\w)"
 )
+# Further words are menu items behind separators; only a line without a
+# sentence mark may hold them without.
+MENU_ITEMS = re.compile(NAVIGATION_WORD + r"(?:(?:\s*[|›»>·•/]\s*|\s+-\s+)\w+){0,3}\W*$", re.IGNORECASE)
+MENU_WORDS = re.compile(NAVIGATION_WORD + r"(?:(?:\s*[|›»>·•/-]\s*|\s+)\w+){0,3}\W*$", re.IGNORECASE)
 BOILERPLATE = re.compile(
     r"all rights reserved|alle rechte vorbehalten|tous droits réservés|todos los derechos reservados|"
     r"licensed under|released under the|copyright (?:©|\(c\)|\d{4})|©\s*\d{4}|terms (?:of use|and conditions)|"
@@ -66,7 +69,7 @@ def line_fault(line: str, rules: LineRules = LineRules()) -> str | None:
     separators = len(SEPARATOR.findall(line))
     if separators > 1 and separators >= rules.separator_share * n_words:
         return "navigation"
-    if n_words <= 6 and NAVIGATION_WORDS.match(line):
+    if n_words <= 6 and (MENU_ITEMS if SENTENCE_MARK.search(line) else MENU_WORDS).match(line):
         return "navigation"
     if n_words <= rules.boilerplate_words and BOILERPLATE.search(line):
         return "boilerplate"
