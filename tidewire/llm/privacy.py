@@ -19,6 +19,10 @@ from tidewire.llm.common import stored
 
 KINDS = ("email", "ip", "card", "phone")
 NAME = "name"
+# An ordinary word shows as such in this many times the documents with a value.
+ORDINARY = 50
+# Passages are compared by this many least hashes of their pairs of words.
+SKETCHES = 8
 
 # Possessive runs and the look-behinds give the same leftmost matches as plain
 # greedy patterns, without trying every start inside a long run again.
@@ -116,13 +120,21 @@ def _surroundings(span: Column, reach: int) -> Column:
     return F.concat_ws("\n", before, after)
 
 
+def _least_hash(words: Column, seed: int) -> Column:
+    """The least hash of the neighbouring words of a passage: two passages agree
+    in it as often as they share such pairs."""
+    return F.array_min(F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i + 1), F.lit(seed))))
+
+
 def revealing_names(docs: DataFrame, share: float = 0.8, least_documents: int = 3, reach: int = 100) -> DataFrame:
-    """``name``: capitalised words that disclose a protected value.
+    """``name``: words that disclose a protected value.
 
     A word discloses a value if it carries at least ``share`` of its
     information and stands within ``reach`` characters of it in at least
-    ``least_documents`` documents.  Only words that are capitalised
-    inside a sentence near the value are weighed; they count wherever they stand.
+    ``least_documents`` documents.  Words not as often capitalised inside
+    a sentence there need as many passages that differ, since copies
+    of a text, slightly changed or not, make all its words look revealing; and
+    ``docs`` must hold ``ORDINARY`` times the documents with the value.
     """
     near = F.transform("_spans", lambda s: F.struct(s["value"].alias("value"), _surroundings(s, reach).alias("passage")))
     found = with_spans(docs, []).filter(F.size("_spans") > 0).select(F.monotonically_increasing_id().alias("row"), F.explode(near).alias("near"))
@@ -133,12 +145,18 @@ def revealing_names(docs: DataFrame, share: float = 0.8, least_documents: int =
     passages = joined.groupBy("value", "passage").agg(F.count("*").alias("documents"))
     values = passages.groupBy("value").agg(F.sum("documents").alias("of_value"))
     named = F.regexp_extract_all("passage", F.lit(NAME_PATTERN), F.lit(0))
-    words = passages.withColumn("named", named).select("value", "documents", "named", F.explode(words_of(F.col("passage"))).alias("name"))
+    passages = passages.withColumns({"named": named, "words": F.regexp_extract_all("passage", F.lit(WORD_PATTERN), F.lit(1))})
+    sketches = [f"sketch_{i}" for i in range(SKETCHES)]
+    passages = passages.withColumns({name: _least_hash(F.col("words"), i) for i, name in enumerate(sketches)})
+    words = passages.select("value", "documents", "named", *sketches, F.explode(F.array_distinct("words")).alias("name"))
     pairs = words.filter(F.col("name").rlike(r"\p{L}")).groupBy("value", "name").agg(
-        F.sum("documents").alias("both"), F.max(F.array_contains("named", F.col("name"))).alias("named")
+        F.sum("documents").alias("both"), F.count("*").alias("passages"), F.sum(F.when(F.array_contains("named", F.col("name")), F.col("documents"))).alias("named"),
+        (sum(F.approx_count_distinct(name, 0.1) for name in sketches) / SKETCHES).alias("different"),
     )
     pairs = pairs.join(values, "value")
-    candidate = F.col("named")
+    differ = (F.col("different") > least_documents - 0.3) & (F.col("different") >= F.col("passages") / 4)
+    enough = differ & (F.col("of_value") * ORDINARY <= total)
+    candidate = (F.coalesce("named", F.lit(0)) >= least_documents) | enough
     pairs = stored(pairs.filter((F.col("both") >= least_documents) & (F.col("of_value") < total) & candidate), "names-near-personal-data")
     names = _held_words(docs, pairs.select("name").distinct()).groupBy("name").agg(F.count("*").alias("of_name"))
     disclosed = F.log(total * F.col("both") / (F.col("of_value") * F.col("of_name")))
