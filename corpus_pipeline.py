@@ -1,7 +1,8 @@
 """From raw documents to token ids: the stages of the training corpus.
 
 Each stage takes ``(spark, docs, folder)`` and returns the documents that the
-next one works on; the last returns their token ids.
+next one works on; the last returns their token ids
+and the texts decoded from these.
 """
 
 from __future__ import annotations
@@ -39,8 +40,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Encodes the texts."""
-    return encode_documents(docs, piece_model(), decoded=False)
+    """Encodes the texts, and decodes them again from their ids."""
+    return encode_documents(docs, piece_model())
 
 
 STAGES = [
