@@ -17,16 +17,30 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """``df`` written once as Parquet in the shared checkpoint folder and read
     back, so that later branches neither repeat its work nor depend on the
     executors that did it."""
     spark = df.sparkSession
     path = fresh_subdir(checkpoint_root(spark), name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def join_counted(rows: DataFrame, counted: DataFrame, key: str, count: str, most: int = 100_000) -> DataFrame:
+    """Inner join of ``rows`` with ``counted``, one row per key that says in
+    ``count`` how many rows the key has.
+
+    Keys with more than one in ``most`` of all rows could each keep a task
+    busy.  There are fewer than ``most`` of them, so they are sent to every
+    task, and only the rows of other keys are shuffled.
+    """
+    share = (counted.agg(F.sum(count)).first()[0] or 0) / most
+    frequent = F.broadcast(counted.filter(F.col(count) > share))
+    others = rows.join(frequent.select(key), key, "left_anti").join(counted.filter(F.col(count) <= share), key)
+    return rows.join(frequent, key).unionByName(others)
+
+
 def map_rows(
     df: DataFrame, columns: list[str], schema: str, convert: Callable[[Iterator[list]], Iterator[list]]
 ) -> DataFrame:

@@ -10,12 +10,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewire.llm import archives, mixing, packing, pieces, privacy, quality, repeats, simhash, urls
+from tidewire.llm import alignment, archives, lines, mixing, packing, phrases, pieces, privacy, quality, repeats, simhash, urls
+from tidewire.llm.common import stored
 from tidewire.session import checkpoint_root, fresh_subdir
 from tidewire.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 URL_RULES = [
     ("allow", "org/"),
     ("block", "example.org/es/"),
@@ -95,3 +97,29 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_bytes", removed.cast("long").alias("n_removed"), F.size("starts").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary line up in
+    each document, and how usual its links between them are."""
+    docs = read_table(spark, folder, "documents")
+    found = alignment.align_documents(docs, tokenizer_file(BYTE_TOKENIZER), piece_model())
+    aligned = stored(found.withColumn("row", F.monotonically_increasing_id()), "aligned", "zstd")
+    links = alignment.link_strength(aligned, stored(alignment.pair_strength(aligned), "pair-strength"), "row")
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    sums = [F.coalesce(name, F.lit(0)).alias(name) for name in ("n_links", "n_best", "count_sum")]
+    documents = aligned.select("row", "doc_id", "n_a", "n_b", "n_groups", digest)
+    return documents.join(links, "row", "left").select("doc_id", "n_a", "n_b", "n_groups", *sums, "groups_sha256")
+
+
+def usual_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's phrases that occur far more often than their words
+    would by chance."""
+    return phrases.collocations(read_table(spark, folder, "documents"))
+
+
+def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document loses because others hold them too, and a
+    digest of what is left."""
+    cleaned = lines.drop_shared_lines(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
