@@ -46,12 +46,6 @@ def corpus(n=400):
     return rows + [(None, "en"), ("", None), ("...", "de"), ("a a a a a a a a", "aa")] * 2
 
 
-def test_texts_are_held_in_bounded_parts(monkeypatch):
-    monkeypatch.setattr(phrases, "WORDS_AT_ONCE", 10)
-    parts = list(phrases._by_language([[["en", "fr", "en"], ["one two, three"] * 3]] * 4))
-    assert sum(len(words) for _, words in parts) == 12 * 5 and max(len(words) for _, words in parts) <= 15
-
-
 @pytest.mark.parametrize("support, most", [(100, 2000), (4, 50), (1, 2000)])
 def test_equals_a_plain_recount(spark, support, most):
     rows = corpus() if support > 1 else corpus(30)

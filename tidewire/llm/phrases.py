@@ -17,7 +17,8 @@ holds back one that is.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import xxhash
@@ -28,7 +29,9 @@ from pyspark.sql import functions as F
 from tidewire.llm.common import map_rows, stored
 
 SHARDS = 25
-WORDS_AT_ONCE = 2_000_000
+WORDS_AT_ONCE = 4_000_000
+PHRASES_AT_ONCE = 500_000
+REMEMBERED_WORDS = 1_000_000
 # The bitmap: this many words of 64 bits, chosen by the first bits of a hash.
 WORD_BITS = 20
 PIECE_END = b"."
@@ -41,8 +44,26 @@ SCORE = "(CAST(1000 * a AS DECIMAL(38, 0)) * n) DIV (CAST(l AS DECIMAL(38, 0)) *
 
 def words_of(text: str | None) -> list[bytes]:
     """The words of a text, lower-cased in A-Z, with ``PIECE_END`` between
-    pieces; phrases do not reach across it."""
-    return (text or "").encode("utf-8").lower().translate(_TO_END).replace(PIECE_END, b" . ").split()
+    pieces and at the end; phrases do not reach across it."""
+    pieces = (text or "").encode("utf-8").lower().translate(_TO_END)
+    return (pieces.replace(PIECE_END, b" . ") + b" .").split()
+
+
+class WordHashes(dict):
+    """Hashes of words, remembered in bounded number; ``PIECE_END`` has 0."""
+
+    def __init__(self):
+        self[PIECE_END] = 0
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+            self.__init__()
+        found = self[word] = xxhash.xxh64_intdigest(word) or 1
+        return found
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
 def _mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -58,53 +79,55 @@ def _passes(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (words >> ((hashes >> np.uint64(58 - WORD_BITS)) & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def phrases_in(words: list[bytes], bitmap: np.ndarray, known: int, longest: int) -> Iterator[tuple]:
-    """``length, first, counts, hashes`` for the phrases of 2 to ``longest``
-    words: where each first starts, how often it is there, and its hash.
-
-    Leaves out phrases that hold one of up to ``known`` words without a bit in
-    ``bitmap``.  Phrases are told apart by their words, not by their hashes.
-    """
-    places = {word: i for i, word in enumerate(set(words))}
-    word = np.fromiter(map(places.__getitem__, words), np.int64, len(words))
-    word_hash = np.fromiter(map(xxhash.xxh64_intdigest, places), np.uint64, len(places))[word]
-    passing, name, hashed = _passes(bitmap, word_hash), word, word_hash
-    passing &= word != places.get(PIECE_END, -1)
+def phrases_in(words: np.ndarray, bitmap: np.ndarray, known: int, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``length, starts, hashes`` of the phrases of 2 to ``longest`` words in a
+    sequence of word hashes, without those that hold one of up to ``known``
+    words without a bit in ``bitmap``."""
+    starts = np.flatnonzero((words != 0) & _passes(bitmap, words))
+    hashes = words[starts]
     for length in range(2, longest + 1):
-        starts = np.flatnonzero(passing[:-1] & passing[1:])
-        last = starts + length - 1
-        _, first, which, counts = np.unique(name[starts] * len(places) + word[last], return_index=True, return_inverse=True, return_counts=True)
-        found = _mix(hashed[starts[first]], word_hash[last[first]])
-        keep = _passes(bitmap, found) if length <= known else np.ones(len(first), bool)
-        yield length, starts[first[keep]], counts[keep], found[keep]
-        passing, name, hashed = np.zeros(len(words), bool), np.zeros(len(words), np.int64), np.zeros(len(words), np.uint64)
-        passing[starts], name[starts], hashed[starts] = keep[which], which, found[which]
-
-
-def _by_language(batches: Iterator[list]) -> Iterator[tuple[str, list[bytes]]]:
-    """Languages with the words of many texts at a time, in bounded memory."""
-    held: dict[str, list[bytes]] = defaultdict(list)
-    size = 0
-    for langs, texts in batches:
-        for lang, text in zip(langs, texts):
-            words = words_of(text)
-            held[lang] += words
-            held[lang].append(PIECE_END)
-            size += len(words) + 1
-            if size >= WORDS_AT_ONCE:
-                yield from held.items()
-                held, size = defaultdict(list), 0
-    yield from held.items()
+        # A phrase needs both the phrase without its last word and the next one.
+        pairs = np.flatnonzero(starts[1:] == starts[:-1] + 1)
+        starts = starts[pairs]
+        hashes = _mix(hashes[pairs], words[starts + length - 1])
+        if length <= known:
+            keep = _passes(bitmap, hashes)
+            starts, hashes = starts[keep], hashes[keep]
+        yield length, starts, hashes
 
 
 def count_words(texts: DataFrame) -> DataFrame:
     """``lang, phrase, count`` of every single word."""
 
+    def count(counts: Counter, texts: list[str]) -> None:
+        for text in texts:
+            counts.update(words_of(text))
+        del counts[PIECE_END]
+
+    return _counted(texts, lambda: count)
+
+
+def _counted(texts: DataFrame, counter: Callable[[], Callable[[Counter, list[str]], None]]) -> DataFrame:
+    """``lang, phrase, count`` summed over all that ``counter()`` counts."""
+
     def run(batches: Iterator[list]) -> Iterator[list]:
-        for lang, words in _by_language(batches):
-            counts = Counter(words)
-            del counts[PIECE_END]
-            yield [[lang] * len(counts), [word.decode() for word in counts], list(counts.values())]
+        held: dict[str, Counter] = defaultdict(Counter)
+        count = counter()
+
+        def flush() -> Iterator[list]:
+            for lang, counts in held.items():
+                yield [[lang] * len(counts), [phrase.decode() for phrase in counts], list(counts.values())]
+            held.clear()
+
+        for langs, texts in batches:
+            of_lang = defaultdict(list)
+            for lang, text in zip(langs, texts):
+                of_lang[lang].append(text)
+            for lang, part in of_lang.items():
+                count(held[lang], part)
+            if sum(map(len, held.values())) >= PHRASES_AT_ONCE:
+                yield from flush()
+        yield from flush()
 
     counted = map_rows(texts, ["lang", "text"], "lang string, phrase string, count long", run)
     return counted.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
@@ -122,21 +145,62 @@ def _bitmap(hashes: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def mine_shards(texts: DataFrame, bitmap: np.ndarray, shortest: int, longest: int, support: int) -> DataFrame:
+def _hashed(words: DataFrame) -> DataFrame:
+    def run(batches: Iterator[list]) -> Iterator[list]:
+        for (found,) in batches:
+            yield [WordHashes().of([word.encode() for word in found]).view(np.int64)]
+
+    return map_rows(words, ["phrase"], "hash long", run)
+
+
+def mine_shards(texts: DataFrame, bitmap: np.ndarray, shortest: int, longest: int, support: int, ranges: int) -> DataFrame:
     """``hash`` of the phrases of ``shortest`` to ``longest`` words that reach
-    their share of ``support`` in a shard.  ``bitmap`` covers shorter phrases."""
-    shared = texts.sparkSession.sparkContext.broadcast(bitmap)
+    their share of ``support`` in a shard.  ``bitmap`` covers shorter phrases.
 
-    def run(batches: Iterator[list]) -> Iterator[list]:
-        shard = TaskContext.get().partitionId() % SHARDS
-        for lang, words in _by_language(batches):
-            for length, _, counts, hashes in phrases_in(words, shared.value, shortest - 1, longest):
-                if length >= shortest:
-                    yield [[lang] * len(counts), [shard] * len(counts), hashes.view(np.int64), counts]
+    Tasks count hashes in sorted arrays, cut into ``ranges`` of hash values;
+    each range of a shard is then added up on its own.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(bitmap)
 
-    found = map_rows(texts, ["lang", "text"], "lang string, shard int, hash long, count long", run)
-    in_shard = found.groupBy("lang", "shard", "hash").agg(F.sum("count").alias("count"))
-    return in_shard.filter(F.col("count") * SHARDS >= support).select("hash")
+    def count(batches: Iterator[list]) -> Iterator[list]:
+        shard, hashes = TaskContext.get().partitionId() % SHARDS, WordHashes()
+        held: dict[str, list[np.ndarray]] = defaultdict(list)
+
+        def flush() -> Iterator[list]:
+            for lang, parts in held.items():
+                words = np.concatenate(parts)
+                found = [h for length, _, h in phrases_in(words, shared.value, shortest - 1, longest) if length >= shortest]
+                values, counts = np.unique(np.concatenate(found), return_counts=True)
+                cuts = np.searchsorted(values, np.arange(1, ranges, dtype=np.uint64) * np.uint64((2**64 - 1) // ranges))
+                parts = [(i, v.tobytes(), c.tobytes()) for i, (v, c) in enumerate(zip(np.split(values, cuts), np.split(counts, cuts))) if len(v)]
+                if parts:
+                    yield [[lang] * len(parts), [shard] * len(parts), *zip(*parts)]
+            held.clear()
+
+        size = 0
+        for langs, texts in batches:
+            for lang, text in zip(langs, texts):
+                held[lang].append(hashes.of(words_of(text)))
+                size += len(held[lang][-1])
+                if size >= WORDS_AT_ONCE:
+                    yield from flush()
+                    size = 0
+        yield from flush()
+
+    def add_up(batches: Iterator[list]) -> Iterator[list]:
+        rows = (row for batch in batches for row in zip(*batch))
+        for _, group in groupby(rows, key=lambda row: row[:3]):
+            values, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+            for *_, more, times in group:
+                both = np.concatenate([values, np.frombuffer(more, np.uint64)])
+                values, which = np.unique(both, return_inverse=True)
+                counts = np.bincount(which, np.concatenate([counts, np.frombuffer(times, np.int64)])).astype(np.int64)
+            yield [values[counts * SHARDS >= support].view(np.int64)]
+
+    keys = ["range", "lang", "shard"]
+    counted = map_rows(texts, ["lang", "text"], "lang string, shard int, range int, hashes binary, counts binary", count)
+    dealt = counted.repartition(*keys).sortWithinPartitions(*keys)
+    return map_rows(dealt, [*keys, "hashes", "counts"], "hash long", add_up)
 
 
 def count_phrases(texts: DataFrame, bitmap: np.ndarray, longest: int) -> DataFrame:
@@ -144,14 +208,17 @@ def count_phrases(texts: DataFrame, bitmap: np.ndarray, longest: int) -> DataFra
     have a bit in ``bitmap``, as all phrases inside them have."""
     shared = texts.sparkSession.sparkContext.broadcast(bitmap)
 
-    def run(batches: Iterator[list]) -> Iterator[list]:
-        for lang, words in _by_language(batches):
-            for length, first, counts, _ in phrases_in(words, shared.value, longest, longest):
-                phrases = [b" ".join(words[at : at + length]).decode() for at in first.tolist()]
-                yield [[lang] * len(phrases), phrases, counts]
+    def counter() -> Callable[[Counter, list[str]], None]:
+        hashes = WordHashes()
 
-    counted = map_rows(texts, ["lang", "text"], "lang string, phrase string, count long", run)
-    return counted.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+        def count(counts: Counter, texts: list[str]) -> None:
+            words = [word for text in texts for word in words_of(text)]
+            for length, starts, _ in phrases_in(hashes.of(words), shared.value, longest, longest):
+                counts.update([b" ".join(words[at : at + length]) for at in starts.tolist()])
+
+        return count
+
+    return _counted(texts, counter)
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 5, support: int = 100) -> tuple[DataFrame, DataFrame]:
@@ -160,24 +227,17 @@ def frequent_phrases(docs: DataFrame, longest: int = 5, support: int = 100) -> t
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     words = stored(count_words(texts), "word-counts")
     totals = words.groupBy("lang").agg(F.sum("count").alias("n"))
+    ranges = max(1, (words.agg(F.sum("count")).first()[0] or 0) // WORDS_AT_ONCE)
     words = words.filter(F.col("count") >= support)
     bitmap = _bitmap(_hashed(words))
     # Pairs first: few are frequent, which leaves little to do for longer ones.
     for shortest, upto in [(2, 2), (3, longest)]:
         if shortest <= upto:
-            bitmap |= _bitmap(mine_shards(texts, bitmap, shortest, upto, support))
+            bitmap |= _bitmap(mine_shards(texts, bitmap, shortest, upto, support, ranges))
     phrases = count_phrases(texts, bitmap, longest).filter(F.col("count") >= support)
     return stored(words.unionByName(phrases), "frequent-phrases"), totals
 
 
-def _hashed(words: DataFrame) -> DataFrame:
-    def run(batches: Iterator[list]) -> Iterator[list]:
-        for (found,) in batches:
-            yield [np.array([xxhash.xxh64_intdigest(word.encode()) for word in found], np.uint64).view(np.int64)]
-
-    return map_rows(words, ["phrase"], "hash long", run)
-
-
 def _without_contained(phrases: DataFrame, share: int) -> DataFrame:
     """Phrases less those inside a longer one that has ``share`` percent of
     their count.  If any longer one has, so has one with a single word more."""
