@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tidewire.llm import phrases
@@ -55,6 +56,12 @@ def test_equals_a_plain_recount(spark, support, most):
     assert support > 1 or len(found) > 100
 
 
+def test_members_that_share_a_hash_are_counted_apart():
+    first, second = np.array([5, 5, 7, 5, 5], np.uint64), np.array([1, 2, 1, 2, 3], np.uint64)
+    found = {(int(first[i]), int(second[i])): int(n) for i, n in zip(*phrases.distinct(first, second))}
+    assert found == {(5, 1): 1, (5, 2): 2, (5, 3): 1, (7, 1): 1}
+
+
 def test_large_counts_stay_exact(spark):
     rng = random.Random(1)
     rows = [[rng.randint(10**9, 10**13) for _ in range(2)] + [rng.randint(100, 10**7) for _ in range(2)] for _ in range(500)]

@@ -21,7 +21,6 @@ from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import numpy as np
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,49 +28,82 @@ from pyspark.sql import functions as F
 from tidewire.llm.common import map_rows, stored
 
 SHARDS = 25
-WORDS_AT_ONCE = 4_000_000
+CHUNK_BYTES = 2_000_000
+HASHES_AT_ONCE = 4_000_000
 PHRASES_AT_ONCE = 500_000
-REMEMBERED_WORDS = 1_000_000
 # The bitmap: this many words of 64 bits, chosen by the first bits of a hash.
 WORD_BITS = 20
-PIECE_END = b"."
+SPACE, PIECE_END = b" ."
 _ENDS = ".,;:!?\n\x0b\x0c\r"
-_TO_END = bytes.maketrans(_ENDS.encode(), PIECE_END * len(_ENDS))
+_TO_TWO = bytes.maketrans(f"\t{_ENDS}".encode(), bytes([SPACE] + [PIECE_END] * len(_ENDS)))
+# Multipliers of two independent hashes; odd, so that they have inverses.
+MULTIPLIERS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 RANK_SLICES = 64
 # Decimals of 38 digits hold these products of counts exactly.
 SCORE = "(CAST(1000 * a AS DECIMAL(38, 0)) * n) DIV (CAST(l AS DECIMAL(38, 0)) * r)"
 
 
-def words_of(text: str | None) -> list[bytes]:
-    """The words of a text, lower-cased in A-Z, with ``PIECE_END`` between
-    pieces and at the end; phrases do not reach across it."""
-    pieces = (text or "").encode("utf-8").lower().translate(_TO_END)
-    return (pieces.replace(PIECE_END, b" . ") + b" .").split()
+def _mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The hash of a phrase from those of its beginning and its last word."""
+    mixed = left * np.uint64(0x9E3779B97F4A7C15)
+    mixed ^= mixed >> np.uint64(31)
+    mixed = (mixed + right) * np.uint64(0xD6E8FEB86659FD93)
+    return mixed ^ (mixed >> np.uint64(32))
 
 
-class WordHashes(dict):
-    """Hashes of words, remembered in bounded number; ``PIECE_END`` has 0."""
+class Powers:
+    """Powers of a multiplier and of its inverse, as many as asked for."""
 
-    def __init__(self):
-        self[PIECE_END] = 0
+    def __init__(self, multiplier: int):
+        self.factors = multiplier, pow(multiplier, -1, 2**64)
+        self.tables = [np.ones(1, np.uint64)] * 2
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-            self.__init__()
-        found = self[word] = xxhash.xxh64_intdigest(word) or 1
-        return found
+    def __call__(self, size: int) -> list[np.ndarray]:
+        while len(self.tables[0]) < size:
+            steps = [np.uint64(pow(f, len(self.tables[0]), 2**64)) for f in self.factors]
+            self.tables = [np.concatenate([t, t * step]) for t, step in zip(self.tables, steps)]
+        return self.tables
 
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
+_powers = [Powers(multiplier) for multiplier in MULTIPLIERS]
 
-def _mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The hash of a phrase from those of its beginning and its last word."""
-    mixed = left * np.uint64(0x9E3779B97F4A7C15)
-    mixed ^= mixed >> np.uint64(31)
-    mixed = (mixed + right) * np.uint64(0xD6E8FEB86659FD93)
-    return mixed ^ (mixed >> np.uint64(32))
+
+class Words:
+    """The words of some texts: where they start and end in ``data``, which has
+    A-Z in lower case, and in which piece each stands."""
+
+    def __init__(self, texts: list[str]):
+        joined = "\n".join(texts).encode("utf-8")
+        self.data = joined.lower().translate(_TO_TWO)
+        self.codes = np.frombuffer(self.data, np.uint8)
+        ends = self.codes == PIECE_END
+        inside = np.concatenate([[False], ~(ends | (self.codes == SPACE)), [False]])
+        self.starts, self.ends = np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2).T
+        self.piece = np.cumsum(ends, dtype=np.int32)[self.starts]
+
+    def hashes(self, which: int = 0) -> np.ndarray:
+        """One of two hashes of every word: its bytes as a polynomial."""
+        powers, inverses = _powers[which](len(self.codes))
+        sums = np.zeros(len(self.codes) + 1, np.uint64)
+        np.cumsum((self.codes + np.uint64(1)) * powers[: len(self.codes)], out=sums[1:])
+        found = (sums[self.ends] - sums[self.starts]) * inverses[self.starts]
+        return _mix(found, found)
+
+    def phrase(self, first: int, length: int) -> str:
+        return b" ".join(self.data[self.starts[first] : self.ends[first + length - 1]].split()).decode()
+
+
+def distinct(*hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An index and the count of each distinct pair of two hashes."""
+    first, second = hashes
+    firsts, totals, left = [], [], np.arange(len(first))
+    while len(left):  # once, unless different members share the first hash
+        _, index, which = np.unique(first[left], return_index=True, return_inverse=True)
+        same = second[left] == second[left[index]][which]
+        firsts.append(left[index])
+        totals.append(np.bincount(which[same], minlength=len(index)))
+        left = left[~same]
+    return np.concatenate([np.empty(0, np.int64), *firsts]), np.concatenate([np.empty(0, np.int64), *totals])
 
 
 def _passes(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -79,52 +111,53 @@ def _passes(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (words >> ((hashes >> np.uint64(58 - WORD_BITS)) & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def phrases_in(words: np.ndarray, bitmap: np.ndarray, known: int, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """``length, starts, hashes`` of the phrases of 2 to ``longest`` words in a
-    sequence of word hashes, without those that hold one of up to ``known``
+def phrases_in(words: Words, bitmap: np.ndarray, known: int, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``length, first, hashes`` of the phrases of 2 to ``longest`` words, by the
+    index of their first word, without those that hold one of up to ``known``
     words without a bit in ``bitmap``."""
-    starts = np.flatnonzero((words != 0) & _passes(bitmap, words))
-    hashes = words[starts]
+    word = words.hashes()
+    first = np.flatnonzero(_passes(bitmap, word))
+    hashes = word[first]
     for length in range(2, longest + 1):
         # A phrase needs both the phrase without its last word and the next one.
-        pairs = np.flatnonzero(starts[1:] == starts[:-1] + 1)
-        starts = starts[pairs]
-        hashes = _mix(hashes[pairs], words[starts + length - 1])
+        pairs = np.flatnonzero((first[1:] == first[:-1] + 1) & (words.piece[first[1:]] == words.piece[first[:-1]]))
+        first = first[pairs]
+        hashes = _mix(hashes[pairs], word[first + length - 1])
         if length <= known:
             keep = _passes(bitmap, hashes)
-            starts, hashes = starts[keep], hashes[keep]
-        yield length, starts, hashes
+            first, hashes = first[keep], hashes[keep]
+        yield length, first, hashes
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """``lang, phrase, count`` of every single word."""
-
-    def count(counts: Counter, texts: list[str]) -> None:
-        for text in texts:
-            counts.update(words_of(text))
-        del counts[PIECE_END]
+def _chunks(batches: Iterator[list]) -> Iterator[tuple[str, Words]]:
+    """Languages with the words of many texts at a time, in bounded memory."""
+    held: dict[str, list[str]] = defaultdict(list)
+    size = 0
+    for langs, texts in batches:
+        for lang, text in zip(langs, texts):
+            held[lang].append(text or "")
+            size += len(text or "") + 1
+            if size >= CHUNK_BYTES:
+                yield from ((lang, Words(part)) for lang, part in held.items())
+                held, size = defaultdict(list), 0
+    yield from ((lang, Words(part)) for lang, part in held.items())
 
-    return _counted(texts, lambda: count)
 
-
-def _counted(texts: DataFrame, counter: Callable[[], Callable[[Counter, list[str]], None]]) -> DataFrame:
-    """``lang, phrase, count`` summed over all that ``counter()`` counts."""
+def _counted(texts: DataFrame, count: Callable[[Words], Iterator[tuple[str, int]]]) -> DataFrame:
+    """``lang, phrase, count``: the counts that ``count`` gives, summed."""
 
     def run(batches: Iterator[list]) -> Iterator[list]:
         held: dict[str, Counter] = defaultdict(Counter)
-        count = counter()
 
         def flush() -> Iterator[list]:
             for lang, counts in held.items():
-                yield [[lang] * len(counts), [phrase.decode() for phrase in counts], list(counts.values())]
+                yield [[lang] * len(counts), list(counts), list(counts.values())]
             held.clear()
 
-        for langs, texts in batches:
-            of_lang = defaultdict(list)
-            for lang, text in zip(langs, texts):
-                of_lang[lang].append(text)
-            for lang, part in of_lang.items():
-                count(held[lang], part)
+        for lang, words in _chunks(batches):
+            counts = held[lang]
+            for phrase, times in count(words):
+                counts[phrase] += times
             if sum(map(len, held.values())) >= PHRASES_AT_ONCE:
                 yield from flush()
         yield from flush()
@@ -133,6 +166,35 @@ def _counted(texts: DataFrame, counter: Callable[[], Callable[[Counter, list[str
     return counted.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
 
 
+def count_words(texts: DataFrame) -> DataFrame:
+    """``lang, phrase, count`` of every single word."""
+
+    def count(words: Words) -> Iterator[tuple[str, int]]:
+        first, counts = distinct(words.hashes(0), words.hashes(1))
+        spans = zip(words.starts[first].tolist(), words.ends[first].tolist(), counts.tolist())
+        return ((words.data[start:end].decode(), times) for start, end, times in spans)
+
+    return _counted(texts, count)
+
+
+def count_phrases(texts: DataFrame, bitmap: np.ndarray, longest: int) -> DataFrame:
+    """``lang, phrase, count`` of the phrases of 2 to ``longest`` words that
+    have a bit in ``bitmap``, as all phrases inside them have."""
+    shared = texts.sparkSession.sparkContext.broadcast(bitmap)
+
+    def count(words: Words) -> Iterator[tuple[str, int]]:
+        other = words.hashes(1)
+        for length, first, hashes in phrases_in(words, shared.value, longest, longest):
+            second = other[first]
+            for further in range(1, length):
+                second = _mix(second, other[first + further])
+            found, counts = distinct(hashes, second)
+            for at, times in zip(first[found].tolist(), counts.tolist()):
+                yield words.phrase(at, length), times
+
+    return _counted(texts, count)
+
+
 def _bitmap(hashes: DataFrame) -> np.ndarray:
     """A bitmap with the bits of all ``hash`` values; at most 2**WORD_BITS rows
     reach the driver, whatever the input."""
@@ -148,7 +210,7 @@ def _bitmap(hashes: DataFrame) -> np.ndarray:
 def _hashed(words: DataFrame) -> DataFrame:
     def run(batches: Iterator[list]) -> Iterator[list]:
         for (found,) in batches:
-            yield [WordHashes().of([word.encode() for word in found]).view(np.int64)]
+            yield [Words(found).hashes().view(np.int64)]
 
     return map_rows(words, ["phrase"], "hash long", run)
 
@@ -163,14 +225,12 @@ def mine_shards(texts: DataFrame, bitmap: np.ndarray, shortest: int, longest: in
     shared = texts.sparkSession.sparkContext.broadcast(bitmap)
 
     def count(batches: Iterator[list]) -> Iterator[list]:
-        shard, hashes = TaskContext.get().partitionId() % SHARDS, WordHashes()
+        shard = TaskContext.get().partitionId() % SHARDS
         held: dict[str, list[np.ndarray]] = defaultdict(list)
 
         def flush() -> Iterator[list]:
-            for lang, parts in held.items():
-                words = np.concatenate(parts)
-                found = [h for length, _, h in phrases_in(words, shared.value, shortest - 1, longest) if length >= shortest]
-                values, counts = np.unique(np.concatenate(found), return_counts=True)
+            for lang, hashes in held.items():
+                values, counts = np.unique(np.concatenate(hashes), return_counts=True)
                 cuts = np.searchsorted(values, np.arange(1, ranges, dtype=np.uint64) * np.uint64((2**64 - 1) // ranges))
                 parts = [(i, v.tobytes(), c.tobytes()) for i, (v, c) in enumerate(zip(np.split(values, cuts), np.split(counts, cuts))) if len(v)]
                 if parts:
@@ -178,13 +238,14 @@ def mine_shards(texts: DataFrame, bitmap: np.ndarray, shortest: int, longest: in
             held.clear()
 
         size = 0
-        for langs, texts in batches:
-            for lang, text in zip(langs, texts):
-                held[lang].append(hashes.of(words_of(text)))
-                size += len(held[lang][-1])
-                if size >= WORDS_AT_ONCE:
-                    yield from flush()
-                    size = 0
+        for lang, words in _chunks(batches):
+            for length, _, hashes in phrases_in(words, shared.value, shortest - 1, longest):
+                if length >= shortest:
+                    held[lang].append(hashes)
+                    size += len(hashes)
+            if size >= HASHES_AT_ONCE:
+                yield from flush()
+                size = 0
         yield from flush()
 
     def add_up(batches: Iterator[list]) -> Iterator[list]:
@@ -203,31 +264,13 @@ def mine_shards(texts: DataFrame, bitmap: np.ndarray, shortest: int, longest: in
     return map_rows(dealt, [*keys, "hashes", "counts"], "hash long", add_up)
 
 
-def count_phrases(texts: DataFrame, bitmap: np.ndarray, longest: int) -> DataFrame:
-    """``lang, phrase, count`` of the phrases of 2 to ``longest`` words that
-    have a bit in ``bitmap``, as all phrases inside them have."""
-    shared = texts.sparkSession.sparkContext.broadcast(bitmap)
-
-    def counter() -> Callable[[Counter, list[str]], None]:
-        hashes = WordHashes()
-
-        def count(counts: Counter, texts: list[str]) -> None:
-            words = [word for text in texts for word in words_of(text)]
-            for length, starts, _ in phrases_in(hashes.of(words), shared.value, longest, longest):
-                counts.update([b" ".join(words[at : at + length]) for at in starts.tolist()])
-
-        return count
-
-    return _counted(texts, counter)
-
-
 def frequent_phrases(docs: DataFrame, longest: int = 5, support: int = 100) -> tuple[DataFrame, DataFrame]:
     """``lang, phrase, count`` of all phrases of 1 to ``longest`` words found
     ``support`` times or more, and ``lang, n``: the words of each language."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     words = stored(count_words(texts), "word-counts")
     totals = words.groupBy("lang").agg(F.sum("count").alias("n"))
-    ranges = max(1, (words.agg(F.sum("count")).first()[0] or 0) // WORDS_AT_ONCE)
+    ranges = max(1, (words.agg(F.sum("count")).first()[0] or 0) // HASHES_AT_ONCE)
     words = words.filter(F.col("count") >= support)
     bitmap = _bitmap(_hashed(words))
     # Pairs first: few are frequent, which leaves little to do for longer ones.
