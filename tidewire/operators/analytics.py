@@ -348,3 +348,19 @@ def missing_hours(hours: DataFrame, step: int = 10_000) -> DataFrame:
     grid = steps.repartition("source_topic", "_from").select("source_topic", F.explode(F.sequence("_from", last)).alias("_hour"))
     grid = grid.select("source_topic", F.timestamp_seconds(F.col("_hour") * 3600).alias("hour_start"))
     return grid.join(hours, ["source_topic", "hour_start"], "left_anti")
+
+
+def feed_contribution_daily(positions: DataFrame) -> DataFrame:
+    """Vessels and vessel-hours per topic and UTC day, and how many of them no
+    other topic delivers."""
+    event = F.timestamp_seconds("_event")
+    hours = positions.filter("mmsi IS NOT NULL").groupBy("mmsi", F.date_trunc("hour", event).alias("hour")).agg(F.collect_set("source_topic").alias("topics"))
+    days = hours.groupBy("mmsi", F.to_date("hour").alias("day")).agg(F.collect_list("topics").alias("hours"))
+    days = days.withColumn("topics", F.array_distinct(F.flatten("hours"))).select("day", "hours", F.size("topics").alias("n"), F.explode("topics").alias("source_topic"))
+    heard = F.filter("hours", lambda topics: F.array_contains(topics, F.col("source_topic")))
+    return days.groupBy("source_topic", "day").agg(
+        F.count(F.lit(1)).alias("vessels"),
+        F.count(F.when(F.col("n") == 1, 1)).alias("exclusive_vessels"),
+        F.sum(F.size(heard)).alias("vessel_hours"),
+        F.sum(F.size(F.filter(heard, lambda topics: F.size(topics) == 1))).alias("exclusive_vessel_hours"),
+    )

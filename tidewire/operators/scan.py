@@ -42,6 +42,7 @@ def ordered_scan(
     following: Mapping[str, Column] | None = None,
     running_sum: Mapping[str, Column] | None = None,
     running_max: Mapping[str, Column] | None = None,
+    last_known: Mapping[str, Column] | None = None,
     cut_lineage: bool = False,
 ) -> DataFrame:
     """Add scan columns computed over each key in ``order``.
@@ -51,6 +52,8 @@ def ordered_scan(
     * ``following``: the same for the row just after this one.
     * ``running_sum`` / ``running_max``: ``name`` is the sum / max of
       ``expr`` over this row and every earlier row of its key.
+    * ``last_known``: the value of ``expr`` on the latest earlier row of the
+      key on which it is not null.
 
     ``keys`` must be non-null and ``bucket`` non-decreasing along ``order``.
 
@@ -63,11 +66,12 @@ def ordered_scan(
     following = dict(following or {})
     running_sum = dict(running_sum or {})
     running_max = dict(running_max or {})
+    last_known = dict(last_known or {})
     part = [*keys, bucket]
     w = Window.partitionBy(*part).orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    value_cols = {f"{_TMP}v_{n}": e for n, e in {**running_sum, **running_max}.items()}
+    value_cols = {f"{_TMP}v_{n}": e for n, e in {**running_sum, **running_max, **last_known}.items()}
     if previous:
         value_cols[f"{_TMP}vals"] = F.struct(*[e.alias(n) for n, e in previous.items()])
     if following:
@@ -83,6 +87,9 @@ def ordered_scan(
         out = out.withColumn(f"{_TMP}in_{n}", F.sum(f"{_TMP}v_{n}").over(upto))
     for n in running_max:
         out = out.withColumn(f"{_TMP}in_{n}", F.max(f"{_TMP}v_{n}").over(upto))
+    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    for n in last_known:
+        out = out.withColumn(f"{_TMP}in_{n}", F.last(f"{_TMP}v_{n}", ignorenulls=True).over(earlier))
 
     aggs = []
     if previous:
@@ -91,6 +98,8 @@ def ordered_scan(
         aggs.append(F.min_by(f"{_TMP}fvals", F.struct(*order)).alias(f"{_TMP}first"))
     aggs += [F.sum(f"{_TMP}v_{n}").alias(f"{_TMP}tot_{n}") for n in running_sum]
     aggs += [F.max(f"{_TMP}v_{n}").alias(f"{_TMP}tot_{n}") for n in running_max]
+    known = {n: F.col(f"{_TMP}v_{n}") for n in last_known}
+    aggs += [F.max_by(v, F.when(v.isNotNull(), F.struct(*order))).alias(f"{_TMP}tot_{n}") for n, v in known.items()]
     summary = base.groupBy(*part).agg(*aggs)
     ws = Window.partitionBy(*keys).orderBy(bucket)
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
@@ -101,6 +110,7 @@ def ordered_scan(
         carries.append(F.lead(f"{_TMP}first").over(ws).alias(f"{_TMP}fcarry"))
     carries += [F.sum(f"{_TMP}tot_{n}").over(before).alias(f"{_TMP}c_{n}") for n in running_sum]
     carries += [F.max(f"{_TMP}tot_{n}").over(before).alias(f"{_TMP}c_{n}") for n in running_max]
+    carries += [F.last(f"{_TMP}tot_{n}", ignorenulls=True).over(before).alias(f"{_TMP}c_{n}") for n in last_known]
     summary = summary.select(*part, *carries)
 
     out = out.join(summary, part, "left")
@@ -113,6 +123,8 @@ def ordered_scan(
         new_cols[n] = F.col(f"{_TMP}in_{n}") + F.coalesce(F.col(f"{_TMP}c_{n}"), F.lit(0))
     for n in running_max:
         new_cols[n] = F.greatest(F.col(f"{_TMP}in_{n}"), F.col(f"{_TMP}c_{n}"))
+    for n in last_known:
+        new_cols[n] = F.coalesce(F.col(f"{_TMP}in_{n}"), F.col(f"{_TMP}c_{n}"))
     out = out.withColumns(new_cols)
     if previous:
         out = out.withColumns({n: F.col(f"{_TMP}prev")[n] for n in previous})

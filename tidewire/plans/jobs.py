@@ -16,16 +16,19 @@ from pyspark.sql import functions as F
 
 from tidewire.functions.timecols import hour_start, record_time
 from tidewire.operators import analytics as A
+from tidewire.operators import announcements as AN
 from tidewire.operators import asm as M
 from tidewire.operators import curate as C
 from tidewire.operators import decode as D
 from tidewire.operators import pairing as P
+from tidewire.operators import ports as PT
 from tidewire.operators import quality as Q
 from tidewire.operators import deadletters as DL
 from tidewire.operators.identity import vessel_identity_groups as identity_groups
 from tidewire.operators.lines import drop_blank_lines as blank_filter
 from tidewire.operators.lines import distinct_lines, fragment_headers as headers_of, normalize_lines as normalize
 from tidewire.operators.lines import tag_blocks as tags_of
+from tidewire.operators.stations import coverage_gaps
 from tidewire.operators.shiptype import ship_type_inference as infer_ship_types
 from tidewire.plans import bronze as B
 from tidewire.plans.feed import build_feed
@@ -413,6 +416,69 @@ def duplicate_receptions(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+# ---- ports, voyages and identities --------------------------------------------
+
+
+def _ports(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "port_areas")
+
+
+def vessel_port_calls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every stay of a vessel inside a port area."""
+    return PT.port_calls(_positions(spark, base_dir), _ports(spark, base_dir))
+
+
+def port_to_port_voyages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Voyages between ports, with times and distance sailed."""
+    return PT.port_voyages(_positions(spark, base_dir), _ports(spark, base_dir))
+
+
+def eta_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far announced arrivals and destinations are from the real ones."""
+    voyages = port_to_port_voyages(spark, base_dir)
+    return PT.eta_accuracy(voyages, _reports(spark, base_dir), _ports(spark, base_dir))
+
+
+def port_traffic_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each port's daily arrivals, departures, busiest moment and mean stay."""
+    return PT.port_traffic_daily(vessel_port_calls(spark, base_dir))
+
+
+def arrival_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected arrivals of voyages, learned from earlier ones."""
+    return PT.arrival_forecast(port_to_port_voyages(spark, base_dir))
+
+
+def distance_sailed_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distance that each vessel sails per day."""
+    return PT.distance_sailed_daily(_positions(spark, base_dir))
+
+
+def static_voyage_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each change of destination, draught or ETA that a vessel announces."""
+    return AN.voyage_changes(_reports(spark, base_dir))
+
+
+def positions_with_voyage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every position with the identity and voyage last announced by then."""
+    return AN.positions_with_voyage(_positions(spark, base_dir), _reports(spark, base_dir))
+
+
+def registry_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Announced identities that are unregistered or differ from the register."""
+    return AN.registry_audit(vessel_static_profile(spark, base_dir), read_table(spark, base_dir, "vessel_registry"))
+
+
+def station_coverage_gaps(spark: SparkSession, base_dir: str, threshold_seconds: int = 3600) -> DataFrame:
+    """Silences of receiving stations during which stations near them heard traffic."""
+    return coverage_gaps(_reports(spark, base_dir), read_table(spark, base_dir, "receiving_stations"), threshold_seconds)
+
+
+def feed_contribution_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each feed delivers per day, and what no other feed does."""
+    return A.feed_contribution_daily(_positions(spark, base_dir))
+
+
 # ---- sinks and the main job --------------------------------------------------
 
 
