@@ -126,7 +126,8 @@ def _assign_messages(frags: DataFrame, key: list[str] | None = None) -> DataFram
 
 
 def assemble_messages(
-    annotated: DataFrame, ttl_seconds: int = 30, bucket_seconds: int = 3600, extra_keys: list[str] | None = None
+    annotated: DataFrame, ttl_seconds: int = 30, bucket_seconds: int = 3600, extra_keys: list[str] | None = None,
+    keep_places: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Assembled messages and the fragment lines that never joined one.
 
@@ -138,7 +139,10 @@ def assemble_messages(
     ``extra_keys`` adds columns to the fragment key (for example
     ``source_station``, so that copies of one message heard by two stations
     with the same sequence id are not mixed); null values form their own key.
+    With ``keep_places`` messages also carry ``places``: where each of their
+    lines was read and when it arrived.
     """
+    place = F.struct("partition", "offset", "arrival_ts")
     extra = list(extra_keys or [])
     key = [*FRAGMENT_KEY, *[f"_k_{c}" for c in extra]]
     annotated = annotated.withColumns({f"_k_{c}": F.coalesce(F.col(c).cast("string"), F.lit("")) for c in extra})
@@ -154,6 +158,7 @@ def assemble_messages(
         F.col("fill"),
         F.col("received_timestamp"),
         F.col("source_station"),
+        *([F.array(place).alias("places")] if keep_places else []),
     )
 
     frags = fragment_sessions(annotated.filter(~alone_cond), ttl_seconds, bucket_seconds, key)
@@ -162,8 +167,11 @@ def assemble_messages(
     msgs = grouped.agg(
         F.array_sort(F.collect_list(line_struct())).alias("_ls"),
         F.max_by(F.struct(*MESSAGE_COORDS), F.col("_pos")).alias("_c"),
+        *([F.collect_list(place).alias("places")] if keep_places else []),
+    )
+    assembled = msgs.select(
+        *[F.col("_c")[c].alias(c) for c in MESSAGE_COORDS], *message_columns("_ls"), *(["places"] if keep_places else [])
     )
-    assembled = msgs.select(*[F.col("_c")[c].alias(c) for c in MESSAGE_COORDS], *message_columns("_ls"))
     leftovers = frags.filter(F.col("_msg").isNull()).select(
         "source_topic",
         "partition",

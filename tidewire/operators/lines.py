@@ -27,9 +27,14 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(LINE_KEY)
 
 
+def is_blank(line: Column) -> Column:
+    """Whether a line is null or holds only whitespace and NUL characters."""
+    return line.isNull() | (F.length(strip_ws(delete_nul(line))) == 0)
+
+
 def drop_blank_lines(lines: DataFrame) -> DataFrame:
     """Keep lines that hold something besides whitespace and NUL characters."""
-    return lines.filter(F.col("line").isNotNull() & (F.length(strip_ws(delete_nul(F.col("line")))) > 0))
+    return lines.filter(~is_blank(F.col("line")))
 
 
 def normalize_lines(lines: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ from tidewire.operators.lines import tag_blocks as tags_of
 from tidewire.operators.stations import coverage_gaps
 from tidewire.operators.shiptype import ship_type_inference as infer_ship_types
 from tidewire.plans import bronze as B
-from tidewire.plans.feed import build_feed
+from tidewire.plans.feed import build_feed, reconcile_feed
 from tidewire.session import checkpoint_root, fresh_subdir
 from tidewire.sources import sinks as S
 from tidewire.sources.tables import read_table
@@ -100,6 +100,11 @@ def incomplete_fragments(spark: SparkSession, base_dir: str, ttl_seconds: int =
     return _feed(spark, base_dir, fragment_ttl_seconds=ttl_seconds).leftovers
 
 
+def feed_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether every line received was blank, decoded, rejected or left incomplete."""
+    return reconcile_feed(_lines(spark, base_dir))
+
+
 # ---- decoding ----------------------------------------------------------------
 
 
@@ -580,6 +585,11 @@ def dedup_reports_stream(spark: SparkSession, base_dir: str, slices: int = 4) ->
     return SJ.run_dedup_reports(spark, _reports(spark, base_dir), slices)
 
 
+def distress_alerts_stream(spark: SparkSession, base_dir: str, slices: int = 4) -> DataFrame:
+    """Alerts from distress transmitters, raised at once and kept current."""
+    return SJ.run_distress_alerts(spark, _reports(spark, base_dir), slices)
+
+
 def ingest_topics_stream(spark: SparkSession, base_dir: str, slices: int = 4) -> DataFrame:
     """Source topic records read continuously into raw lines, exactly once."""
     return SJ.run_ingest_topics(spark, read_table(spark, base_dir, "ais_topic_records"), slices)

@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewire.functions.timecols import partition_values, record_time
 
@@ -86,7 +87,7 @@ def write_hourly_parquet(records: DataFrame, destination: str, batch: str | None
 
 def read_hourly_parquet(spark: SparkSession, destination: str, schema) -> DataFrame:
     """Read back hourly Parquet with partition values as zero-padded strings."""
-    full = schema
+    full = T.StructType(list(schema.fields))  # ``add`` changes a schema in place
     for c in HOUR_COLUMNS:
         if c not in full.fieldNames():
             full = full.add(c, "string")

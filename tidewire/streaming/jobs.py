@@ -26,6 +26,7 @@ from tidewire.streaming.common import read_replay, run_available, scratch, stage
 from tidewire.streaming.stateful import (
     assemble_fragments_stream,
     dedup_reports_stream,
+    distress_alerts_stream,
     merge_static_parts_stream,
     message_facts,
     with_read_time,
@@ -225,3 +226,27 @@ def run_bronze_stream(spark: SparkSession, topic_records: DataFrame, code_rules:
     source, sink, ckpt = _replay(spark, topic_records, "timestamp", "bronze-stream", slices)
     advance_bronze(read_replay(spark, source, topic_records.schema), code_rules, sink, ckpt, pair_ttl_seconds)
     return spark.read.parquet(os.path.join(sink, "bronze")).drop("batch", *S.HOUR_COLUMNS)
+
+
+def write_alerts(path: str):
+    """A ``foreachBatch`` function that stores each batch of alert updates in a
+    folder of its own; a repeated batch replaces what it wrote before."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{path}/batch={batch_id:012d}")
+
+    return write
+
+
+def current_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """Each alert as its latest update left it."""
+    updates = spark.read.parquet(path)
+    latest = F.max_by(F.struct("last_ts", "records", "latitude", "longitude"), "records").alias("latest")
+    return updates.groupBy("mmsi", "raised_ts").agg(latest).select("mmsi", "raised_ts", "latest.*")
+
+
+def run_distress_alerts(spark: SparkSession, reports: DataFrame, slices: int = 4, quiet_seconds: int = 3600) -> DataFrame:
+    source, sink, ckpt = _replay(spark, reports, "arrival_ts", "distress-stream", slices)
+    stream = distress_alerts_stream(read_replay(spark, source, reports.schema), quiet_seconds)
+    run_available(stream.writeStream.outputMode("update").foreachBatch(write_alerts(sink)), ckpt)
+    return current_alerts(spark, sink)
