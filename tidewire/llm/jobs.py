@@ -90,12 +90,12 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats elsewhere in strings of 400 bytes, and
-    a digest of what is left without them."""
+    what is left without them, with its digest."""
     cleaned = repeats.remove_repeats(read_table(spark, folder, "documents"))
     removed = F.aggregate(F.zip_with("starts", "ends", lambda start, end: end - start), F.lit(0), lambda total, n: total + n)
     return cleaned.select(
         "doc_id", "n_bytes", removed.cast("long").alias("n_removed"), F.size("starts").cast("long").alias("n_spans"),
-        F.sha2("kept", 256).alias("kept_sha256"),
+        F.sha2("kept", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 

@@ -141,11 +141,18 @@ def mix_sources(docs: DataFrame, max_repeats: int = 3, **options) -> DataFrame:
     )
 
 
-def draw_mix(docs: DataFrame, seed: int = 1, **options) -> DataFrame:
+def draw_mix(docs: DataFrame, seed: int = 1, max_repeats: int = 3, **options) -> DataFrame:
     """The mixed corpus: each document as often as the mix takes it, with the
-    columns of ``docs``."""
-    plan = mix_sources(docs, seed=seed, **options).filter("copies > 0")
+    columns of ``docs``.
+
+    Finish times rise with the place in a source's queue, so what the mix takes
+    of a source ends at one place for each time that it is sent.  These places
+    are all that documents are compared with; no text is shuffled for it.
+    Nulls, ties, repeated rows and empty tables are as in ``mix_sources``.
+    """
+    plan = mix_sources(docs, max_repeats=max_repeats, seed=seed, **options)
+    ends = [F.max(F.when(F.col("copies") >= times, F.col("place"))).alias(f"_end_{times}") for times in range(1, max_repeats + 1)]
+    last = stored(plan.groupBy(F.col("source").alias("_of")).agg(*ends), "mix-ends")
     place = F.xxhash64(F.lit(seed), "doc_id", "source", "text")
-    chosen = plan.groupBy(F.col("place").alias("_place")).agg(F.max("copies").alias("_copies"))
-    joined = docs.join(chosen, place == F.col("_place"))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    taken = F.filter(F.array(*[f"_end_{times}" for times in range(1, max_repeats + 1)]), lambda end: place <= end)
+    return docs.join(last, docs["source"].eqNullSafe(last["_of"])).withColumn("_taken", F.explode(taken)).select(*docs.columns)

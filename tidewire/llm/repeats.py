@@ -26,7 +26,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewire.llm.common import map_rows, stored
+from tidewire.llm.common import join_counted, map_rows, stored
 
 GRAM = 8
 CHUNK_BYTES = 1_000_000
@@ -217,10 +217,13 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
 
     columns = ["doc_id", "text", "places"]
     runs = stored(map_rows(_with_places(docs, followed), columns, "doc_id long, at int, common long, whole long", compare_runs), "runs")
-    settled = _repeated(runs, "whole").select("doc_id", F.col("at").alias("start"), (F.col("at") + length + passages.run - 1).alias("end"))
-    kinds = runs.groupBy("common").agg(F.min("whole").alias("low"), F.max("whole").alias("high")).filter("low != high").select("common")
-    one_of_each = runs.join(kinds, "common", "left_semi").groupBy("common", "whole").agg(F.min(F.struct("doc_id", "at")).alias("one"))
-    borders = _places(one_of_each.select("one.*"), "at")
+    # Copies are counted before anything is sorted by what they have in common.
+    alike = stored(runs.groupBy("common", "whole").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "at")).alias("one")), "runs-alike")
+    repeated = alike.filter("copies > 1").select("whole", "copies")
+    settled = join_counted(runs.select("doc_id", "at", "whole"), repeated, "whole", "copies")
+    settled = settled.select("doc_id", F.col("at").alias("start"), (F.col("at") + length + passages.run - 1).alias("end"))
+    kinds = alike.groupBy("common").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1")
+    borders = _places(join_counted(alike.select("common", "one"), kinds, "common", "kinds").select("one.*"), "at")
     strings = stored(map_rows(_with_places(docs, borders), columns, "doc_id long, at int, bucket long", compare_strings), "strings")
     single = _repeated(strings, "bucket").select("doc_id", F.col("at").alias("start"), (F.col("at") + length).alias("end"))
     return settled.unionByName(single)
