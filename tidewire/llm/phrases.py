@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tidewire.llm.common import map_rows, stored
 
-SHARDS = 25
+SHARDS = 8
 CHUNK_BYTES = 2_000_000
 HASHES_AT_ONCE = 4_000_000
 PHRASES_AT_ONCE = 500_000
