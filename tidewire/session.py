@@ -54,10 +54,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         return configured
     if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
-    path = tempfile.mkdtemp(prefix="tidewire-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    # The setting itself cannot be changed once a session runs.
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidewire-ckpt-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def fresh_subdir(root: str, name: str) -> str:
