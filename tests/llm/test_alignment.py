@@ -23,6 +23,17 @@ def texts():
     return odd + ["".join(rng.choices(letters, k=rng.randint(0, 80))) for _ in range(200)] + ["the mill by the river"] * 3
 
 
+def test_byte_tokens_equal_the_library(tokens):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    library.encode_special_tokens = True
+    rng = random.Random(9)
+    anything = ["".join(chr(rng.choice([rng.randrange(32, 0x250), rng.randrange(0x250, 0xD000), rng.randrange(0x10000, 0x1F900)])) for _ in range(60)) for _ in range(500)]
+    for text in [*filter(None, texts()), *anything]:
+        assert tokens[0].encode([text])[0] == library.encode(" " + text, add_special_tokens=False).ids
+
+
 def plain(tokens, text):
     """Groups as lists of ids, found by walking along both lists."""
     if not text:

@@ -8,10 +8,10 @@ pair of ids shows how reliably the two ids stand for each other.
 
 from __future__ import annotations
 
-import os
+import json
 from collections import Counter
-from collections.abc import Iterator
-from itertools import accumulate
+from collections.abc import Iterable, Iterator
+from itertools import accumulate, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,23 +30,30 @@ def _byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+# How byte-level vocabularies split texts before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 class ByteTokens:
-    """A byte-level vocabulary; special tokens inside texts are plain text."""
+    """A byte-level vocabulary, ids in the order of merging, from its JSON file;
+    special tokens inside texts are plain text."""
 
     def __init__(self, file: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark spreads the work
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        self.tokenizer = Tokenizer.from_file(file)
-        self.tokenizer.encode_special_tokens = True
+        with open(file, encoding="utf-8") as stored:
+            content = json.load(stored)
+        special = {token["content"] for token in content["added_tokens"]}
         byte_of = _byte_of_character()
-        vocabulary = self.tokenizer.get_vocab()
-        self.bytes = [b""] * (max(vocabulary.values()) + 1)
-        for token, i in vocabulary.items():
-            self.bytes[i] = bytes(byte_of.get(c, 0) for c in token)
+        vocabulary = {token: i for token, i in content["model"]["vocab"].items() if token not in special}
+        ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in vocabulary.items()}
+        self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.bytes = [b""] * (max(ranks.values()) + 1)
+        for spelled, i in ranks.items():
+            self.bytes[i] = spelled
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [found.ids for found in self.tokenizer.encode_batch_fast([" " + text for text in texts], add_special_tokens=False)]
+        return [self.encoding.encode_ordinary(" " + text) for text in texts]
 
 
 class PieceTokens:
@@ -63,28 +70,29 @@ class PieceTokens:
         return self.model.encode(texts, num_threads=1)
 
 
-def cuts(ends_a: Iterator[int], ends_b: Iterator[int]) -> Iterator[tuple[int, int]]:
+def cuts(ends_a: Iterable[int], ends_b: Iterable[int]) -> Iterator[tuple[int, int]]:
     """How many tokens of each list lie before each offset at which both have an
-    end, in order."""
-    before_a = {end: i for i, end in enumerate(ends_a, 1)}
-    before_b = {end: i for i, end in enumerate(ends_b, 1)}
-    for end in sorted(before_a.keys() & before_b.keys()):
-        yield before_a[end], before_b[end]
+    end, in order: ends ascend, so those found in the other list do too."""
+    before_b = dict(zip(ends_b, count(1)))
+    return ((m, n) for m, n in enumerate(map(before_b.get, ends_a), 1) if n)
+
+
+NAMES = [str(i) for i in range(1 << 16)]
 
 
 def align(a: list[int], b: list[int], sizes_a: list[int], sizes_b: list[int]) -> tuple[list[str], Counter]:
     """The groups as ``a1,a2|b1``, and how often each pair of ids is linked."""
-    groups, links = [], Counter()
-    single = []
+    groups, single, links = [], [], Counter()
     i = j = 0
     for m, n in cuts(accumulate(map(sizes_a.__getitem__, a)), accumulate(map(sizes_b.__getitem__, b))):
-        if m - i == 1 and n - j == 1:
-            groups.append(f"{a[i]}|{b[j]}")
-            single.append(a[i] << SHIFT | b[j])
+        if m - i == 1 == n - j:
+            x, y = a[i], b[j]
+            groups.append(NAMES[x] + "|" + NAMES[y])
+            single.append(x << SHIFT | y)
         else:
             left, right = a[i:m], b[j:n]
             groups.append(",".join(map(str, left)) + "|" + ",".join(map(str, right)))
-            if len(left) * len(right) <= len(left) + len(right):
+            if len(left) * len(right) <= 16:
                 single += [x << SHIFT | y for x in left for y in right]
             else:  # count equal ids first: a group may be long
                 right_counts = Counter(right).items()
