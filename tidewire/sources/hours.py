@@ -33,6 +33,7 @@ class Folder:
         self.path = spark._jvm.org.apache.hadoop.fs.Path
         self.store = self.path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
         self.full = self.store.makeQualified(self.path(self.root)).toString()
+        self.made: set[str] = set()
 
     def files(self, below: str = "") -> dict[str, int]:
         """Data files and their sizes; hidden ones are left out."""
@@ -52,7 +53,10 @@ class Folder:
         """Moves a file unless an earlier run already has."""
         old, new = self.path(f"{self.root}/{source}"), self.path(f"{self.root}/{target}")
         if self.store.exists(old):
-            self.store.mkdirs(new.getParent())
+            below = target.rpartition("/")[0]
+            if below not in self.made:
+                self.store.mkdirs(new.getParent())
+                self.made.add(below)
             if not self.store.rename(old, new):
                 raise RuntimeError(f"could not move {source} to {target} in {self.root}")
 
