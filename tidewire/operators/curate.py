@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from tidewire.functions.text import jtrim
 from tidewire.functions.timecols import event_seconds, record_time
+from tidewire.operators.quality import grade_records
+from tidewire.sources.days import DayTable
 
 COORDS = ["source_topic", "source_partition", "source_offset"]
 RECORD_ORDER = ["arrival_ts", "source_topic", "source_partition", "source_offset"]
@@ -38,8 +40,8 @@ def route_by_type(records: DataFrame) -> DataFrame:
     return records.withColumn("route", route(F.col("message_id")))
 
 
-def enrich_vessels(records: DataFrame, registry: DataFrame) -> DataFrame:
-    """Attach the registry entry valid at each record's time (left join).
+def with_registry_entry(records: DataFrame, registry: DataFrame) -> DataFrame:
+    """Add ``_e``, the registry entry valid at each record's time (left join).
 
     Entries match on MMSI with ``valid_from <= t < valid_to`` (open when
     ``valid_to`` is null); the latest ``valid_from`` wins, then the smallest
@@ -65,14 +67,18 @@ def enrich_vessels(records: DataFrame, registry: DataFrame) -> DataFrame:
         .groupBy(F.col("mmsi").alias("_r_mmsi"))
         .agg(F.collect_list(entry).alias("_entries"))
     )
-    rec = records.select(*COORDS, "mmsi", record_time(F.col("received_timestamp"), F.col("arrival_ts")).alias("_t"))
+    rec = records.withColumn("_t", record_time(F.col("received_timestamp"), F.col("arrival_ts")))
     joined = rec.join(by_mmsi, rec["mmsi"] == by_mmsi["_r_mmsi"], "left")
     valid = F.filter(
         "_entries", lambda e: (e["valid_from"] <= F.col("_t")) & (e["valid_to"].isNull() | (F.col("_t") < e["valid_to"]))
     )
-    joined = joined.withColumn("_e", F.array_max(valid))
+    return joined.withColumn("_e", F.array_max(valid)).drop("_t", "_r_mmsi", "_entries")
+
+
+def enrich_vessels(records: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each record's coordinates with its vessel's registered attributes."""
     e = F.col("_e")
-    return joined.select(
+    return with_registry_entry(records, registry).select(
         *COORDS,
         "mmsi",
         *[e[c].alias(c) for c in ["registration_id", "registered_name", "imo", "call_sign", "flag_state",
@@ -80,6 +86,13 @@ def enrich_vessels(records: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def silver_records(records: DataFrame, codes: DataFrame, registry: DataFrame) -> DataFrame:
+    """Records with their grade, route and register entry; also for streams."""
+    added = ["registration_id", "registered_name", "flag_state", "length_m", "owner_name"]
+    routed = with_registry_entry(route_by_type(grade_records(records, codes)), registry)
+    return routed.withColumns({c: F.col("_e")[c] for c in added}).drop("_e")
+
+
 def quality_filter(graded: DataFrame) -> DataFrame:
     """Records fit for curation: not ERROR and no speed violation."""
     return graded.filter((F.col("record_quality") != "ERROR") & ~F.array_contains("violations", "SOG_RANGE"))
@@ -131,7 +144,10 @@ def completeness(message_id: Column) -> Column:
     return expr.otherwise(F.lit(1.0))
 
 
-def completeness_score(records: DataFrame, threshold: float = 0.7) -> DataFrame:
+LEAST_COMPLETE = 0.7
+
+
+def completeness_score(records: DataFrame, threshold: float = LEAST_COMPLETE) -> DataFrame:
     scored = records.withColumn("completeness", completeness(F.col("message_id")))
     return scored.filter(F.col("completeness") >= threshold)
 
@@ -200,12 +216,20 @@ def dedup_reports(records: DataFrame, window_seconds: int = 600) -> DataFrame:
 
 GOLD_COLUMNS = ["mmsi", "event_ts", "message_id", "latitude", "longitude", "sog", "cog", "true_heading",
                 "nav_status", "source_topic", "source_station", "record_quality", "completeness", "updated_at"]
+GOLD_SCHEMA = (
+    "mmsi long, event_ts timestamp, message_id int, latitude double, longitude double, sog double, cog double, true_heading int, "
+    "nav_status int, source_topic string, source_station string, record_quality string, completeness double, updated_at timestamp"
+)
 
 
 def gold_candidates(graded: DataFrame) -> DataFrame:
     """Quality-filtered, complete position reports in the gold layout, with
     their coordinates kept for tie-breaking."""
-    kept = completeness_score(quality_filter(graded))
+    return gold_layout(completeness_score(quality_filter(graded)))
+
+
+def gold_layout(kept: DataFrame) -> DataFrame:
+    """The position reports among scored records, in the gold layout."""
     pos = kept.filter(
         F.col("message_id").isin(*POSITION_TYPES) & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     )
@@ -235,3 +259,27 @@ def upsert_gold(current: DataFrame, candidates: DataFrame) -> DataFrame:
     rank = F.struct("updated_at", "_new", "source_topic", "source_partition", "source_offset")
     winner = both.groupBy("mmsi", "event_ts").agg(F.max_by(F.struct(*GOLD_COLUMNS[2:]), rank).alias("_w"))
     return winner.select("mmsi", "event_ts", *[F.col("_w")[c].alias(c) for c in GOLD_COLUMNS[2:]])
+
+
+def gold_changes(current: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The new rows that win by the rule of ``upsert_gold``, with ``change``:
+    'insert' where the table had no row for the key, else 'update'.
+    ``current`` has one row per key."""
+    best = upsert_gold(current.limit(0), candidates)
+    old = current.select(F.col("mmsi").alias("_mmsi"), F.col("event_ts").alias("_event_ts"), F.col("updated_at").alias("_updated_at"))
+    same = F.col("mmsi").eqNullSafe(F.col("_mmsi")) & (F.col("event_ts") == F.col("_event_ts"))
+    joined = best.join(old, same, "left").filter(F.col("_updated_at").isNull() | (F.col("updated_at") >= F.col("_updated_at")))
+    change = F.when(F.col("_event_ts").isNull(), "insert").otherwise("update")
+    return joined.select(*GOLD_COLUMNS, change.alias("change"))
+
+
+def enter_gold(table: DayTable, candidates: DataFrame, version: str) -> None:
+    """Brings the gold table up to date with one batch of new rows."""
+    table.apply(candidates, version, gold_changes, ["mmsi", "event_ts"])
+
+
+def gold_table(root: str, start: DataFrame) -> DayTable:
+    """The gold table under ``root``, begun with the rows of ``start``, the
+    latest of each key."""
+    nothing = start.select(*GOLD_COLUMNS, F.lit(None).cast("int").alias("source_partition"), F.lit(None).cast("long").alias("source_offset")).limit(0)
+    return DayTable(root, upsert_gold(start, nothing), "event_ts")

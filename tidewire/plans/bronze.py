@@ -58,10 +58,10 @@ def bronze(raw_lines: DataFrame, code_rules: DataFrame, fragment_ttl_seconds: in
 
 
 def fan_out(outputs: BronzeOutputs, destination: str, publish_topics: bool = True,
-            batch: str | None = None) -> dict[str, str]:
+            batch: str | None = None, brokers: str | None = None) -> dict[str, str]:
     """Write hourly Parquet always; JSON records and dead letters unless
-    ``publish_topics`` is off.  Topic outputs are written as JSON-lines
-    folders here; ``kafka_writer`` sends the same frames to a broker."""
+    ``publish_topics`` is off.  These go to the topics of a Kafka cluster when
+    ``brokers`` names its servers, else to folders of JSON lines."""
     # Three writers read the same records: materialize them once.
     records = outputs.records.persist(StorageLevel.MEMORY_AND_DISK)
     letters = outputs.dead_letters.persist(StorageLevel.MEMORY_AND_DISK)
@@ -69,7 +69,10 @@ def fan_out(outputs: BronzeOutputs, destination: str, publish_topics: bool = Tru
         batch = batch or S.batch_name(records)
         paths = {"bronze": f"{destination}/bronze"}
         S.write_hourly_parquet(records, paths["bronze"], batch)
-        if publish_topics:
+        if publish_topics and brokers:
+            kafka_writer(S.json_records(records), brokers, "ais.ingest").save()
+            kafka_writer(S.dead_letter_json(letters), brokers, "ais.parse.dlq").save()
+        elif publish_topics:
             paths["ingest"] = f"{destination}/ais.ingest/batch={batch}"
             paths["dlq"] = f"{destination}/ais.parse.dlq/batch={batch}"
             S.json_records(records).write.mode("overwrite").json(paths["ingest"])

@@ -24,6 +24,7 @@ from tidewire.operators import pairing as P
 from tidewire.operators import ports as PT
 from tidewire.operators import quality as Q
 from tidewire.operators import deadletters as DL
+from tidewire.operators.anchorages import discover_anchorages
 from tidewire.operators.identity import vessel_identity_groups as identity_groups
 from tidewire.operators.lines import drop_blank_lines as blank_filter
 from tidewire.operators.lines import distinct_lines, fragment_headers as headers_of, normalize_lines as normalize
@@ -32,7 +33,7 @@ from tidewire.operators.stations import coverage_gaps
 from tidewire.operators.shiptype import ship_type_inference as infer_ship_types
 from tidewire.plans import bronze as B
 from tidewire.plans.feed import build_feed, reconcile_feed
-from tidewire.session import checkpoint_root, fresh_subdir
+from tidewire.session import checkpoint_root, fresh_subdir, materialize
 from tidewire.sources import sinks as S
 from tidewire.sources.tables import read_table
 from tidewire.sources.topics import DEFAULT_TOPICS, ingest_topics as topics_to_lines
@@ -299,6 +300,18 @@ def upsert_gold(spark: SparkSession, base_dir: str, destination: str | None = No
     return S.read_snapshot(spark, dest)
 
 
+def gold_change_feed(spark: SparkSession, base_dir: str, destination: str | None = None) -> DataFrame:
+    """Bring the gold table up to date one arrival day after the other,
+    rewriting only the days that change; returns the changes of each."""
+    dest = destination or fresh_subdir(checkpoint_root(spark), "gold-days")
+    table = C.gold_table(dest, read_table(spark, base_dir, "gold_positions"))
+    new = materialize(C.gold_candidates(_graded_reports(spark, base_dir)))
+    arrived = F.to_date("updated_at")
+    for (day,) in new.select(arrived).distinct().orderBy(arrived).collect():
+        C.enter_gold(table, new.filter(arrived == F.lit(day)), day.isoformat())
+    return table.changes().select(F.col("version").cast("date").alias("batch_day"), "change", *C.GOLD_COLUMNS)
+
+
 def hour_partitions(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.hour_partitions(_reports(spark, base_dir)).select(*C.COORDS, "year", "month", "day", "hour")
 
@@ -454,6 +467,11 @@ def arrival_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return PT.arrival_forecast(port_to_port_voyages(spark, base_dir))
 
 
+def anchorage_discovery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Anchorages and berths, found from where vessels lie still."""
+    return discover_anchorages(_positions(spark, base_dir), _ports(spark, base_dir))
+
+
 def distance_sailed_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distance that each vessel sails per day."""
     return PT.distance_sailed_daily(_positions(spark, base_dir))
@@ -613,3 +631,19 @@ def bronze_stream(spark: SparkSession, base_dir: str, slices: int = 4) -> DataFr
     return SJ.run_bronze_stream(
         spark, read_table(spark, base_dir, "ais_topic_records"), read_table(spark, base_dir, "code_rules"), slices
     )
+
+
+def silver_stream(spark: SparkSession, base_dir: str, slices: int = 4) -> DataFrame:
+    """Every decoded record graded, enriched and sent to its route continuously."""
+    written = SJ.run_silver(
+        spark, _reports(spark, base_dir), read_table(spark, base_dir, "code_rules"), read_table(spark, base_dir, "vessel_registry"), slices
+    )
+    return written.select(*C.COORDS, "message_id", "mmsi", "violations", "record_quality", "route", "registration_id",
+                          "registered_name", "flag_state", "length_m", "owner_name")
+
+
+def raw_to_gold_stream(spark: SparkSession, base_dir: str, slices: int = 4) -> DataFrame:
+    """The whole platform running continuously: raw topic records in, gold positions out."""
+    return SJ.run_raw_to_gold(
+        spark, read_table(spark, base_dir, "ais_topic_records"), read_table(spark, base_dir, "code_rules"), slices
+    )

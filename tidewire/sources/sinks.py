@@ -121,6 +121,25 @@ def write_snapshot(df: DataFrame, table_root: str, version: str) -> str:
     return path
 
 
+def published_snapshots(spark: SparkSession, table_root: str) -> dict[str, str]:
+    """The folder of each published version of a table written by ``write_snapshot``."""
+    root = table_root.rstrip("/")
+    hpath = spark._jvm.org.apache.hadoop.fs.Path
+    fs = hpath(root).getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(hpath(root)):
+        return {}
+    found = {}
+    for status in fs.listStatus(hpath(root)):
+        name = status.getPath().getName()
+        if name.startswith("_SNAPSHOT_"):
+            stream = fs.open(status.getPath())
+            try:
+                found[name.removeprefix("_SNAPSHOT_")] = spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            finally:
+                stream.close()
+    return found
+
+
 def read_snapshot(spark: SparkSession, table_root: str) -> DataFrame:
     """The latest published snapshot of a table written by ``write_snapshot``."""
     root = table_root.rstrip("/")

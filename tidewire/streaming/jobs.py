@@ -9,6 +9,7 @@ sink folder and returns the sink's contents.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from tidewire.operators.assemble import annotate_lines
 from tidewire.operators.lines import LINE_KEY, normalize_lines
 from tidewire.plans import bronze as B
 from tidewire.sources import sinks as S
+from tidewire.sources.days import DayTable
 from tidewire.sources.topics import DEFAULT_TOPICS, records_to_lines
 from tidewire.streaming.common import read_replay, run_available, scratch, stage_replay
 from tidewire.streaming.stateful import (
@@ -90,24 +92,12 @@ def run_ingest_topics(spark: SparkSession, records: DataFrame, slices: int = 4,
     return spark.read.parquet(sink)
 
 
-def gold_upsert_batch(code_rules: DataFrame, table_root: str, initial: DataFrame):
-    """A ``foreachBatch`` function merging each micro-batch of decoded records
-    into the gold table, one published snapshot per batch id.  A replayed
-    batch whose snapshot is already published is skipped (idempotent)."""
+def gold_upsert_batch(table: DayTable, candidates_of: Callable[[DataFrame], DataFrame]):
+    """A ``foreachBatch`` function merging each micro-batch into the gold table.
+    Only days that change are rewritten; a repeated batch changes nothing."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        version = f"{batch_id:012d}"
-        hpath = spark._jvm.org.apache.hadoop.fs.Path
-        fs = hpath(table_root).getFileSystem(spark._jsc.hadoopConfiguration())
-        if fs.exists(hpath(f"{table_root}/_SNAPSHOT_{version}")):
-            return
-        try:
-            current = S.read_snapshot(spark, table_root)
-        except FileNotFoundError:
-            current = initial
-        graded = Q.grade_records(batch, Q.code_tables(code_rules))
-        S.write_snapshot(C.upsert_gold(current, C.gold_candidates(graded)), table_root, version)
+        C.enter_gold(table, candidates_of(batch), f"{batch_id:012d}")
 
     return merge
 
@@ -116,8 +106,34 @@ def run_upsert_gold(spark: SparkSession, reports: DataFrame, gold: DataFrame, co
                     slices: int = 4) -> DataFrame:
     source, sink, ckpt = _replay(spark, reports, "arrival_ts", "gold-stream", slices)
     stream = read_replay(spark, source, reports.schema)
-    run_available(stream.writeStream.foreachBatch(gold_upsert_batch(code_rules, sink, gold)), ckpt)
-    return S.read_snapshot(spark, sink)
+    table = C.gold_table(sink, gold)
+    candidates = lambda batch: C.gold_candidates(Q.grade_records(batch, Q.code_tables(code_rules)))
+    run_available(stream.writeStream.foreachBatch(gold_upsert_batch(table, candidates)), ckpt)
+    return table.read()
+
+
+def advance_silver(records: DataFrame, code_rules: DataFrame, registry: DataFrame, destination: str, checkpoint: str,
+                   brokers: str | None = None) -> None:
+    """Grades, enriches and routes a stream of records, from its checkpoint up to
+    all that is available now.
+
+    Each route is a folder of its own, written exactly once by Spark's file
+    sink, or a topic of its own when ``brokers`` names the servers of a Kafka
+    cluster, which may see a record again after a failure.
+    """
+    silver = C.silver_records(records, Q.code_tables(code_rules), registry)
+    if brokers:
+        fields = F.struct(*[c for c in silver.columns if c != "route"])
+        messages = silver.select(F.col("route").alias("topic"), F.col("mmsi").cast("string").alias("key"), F.to_json(fields).alias("value"))
+        run_available(messages.writeStream.format("kafka").option("kafka.bootstrap.servers", brokers), checkpoint)
+    else:
+        run_available(silver.writeStream.format("parquet").partitionBy("route").option("path", destination), checkpoint)
+
+
+def run_silver(spark: SparkSession, reports: DataFrame, code_rules: DataFrame, registry: DataFrame, slices: int = 4) -> DataFrame:
+    source, sink, ckpt = _replay(spark, reports, "arrival_ts", "silver-stream", slices)
+    advance_silver(read_replay(spark, source, reports.schema), code_rules, registry, sink, ckpt)
+    return spark.read.parquet(sink)
 
 
 def station_counts_batch(table_root: str):
@@ -167,19 +183,20 @@ def _bronze_outputs(messages: DataFrame) -> B.BronzeOutputs:
     return B.BronzeOutputs(records.withColumn("type24_joined", F.lit(None).cast("boolean")), D.dead_letters(classified))
 
 
-def bronze_stream_batch(code_rules: DataFrame, destination: str, publish_topics: bool = True):
+def bronze_stream_batch(code_rules: DataFrame, destination: str, publish_topics: bool = True, brokers: str | None = None):
     """A ``foreachBatch`` function grading each micro-batch of messages and
     fanning it out (idempotent per batch id)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         outputs = _bronze_outputs(batch)
         outputs.records = Q.grade_records(outputs.records, Q.code_tables(code_rules))
-        B.fan_out(outputs, destination, publish_topics, str(batch_id))
+        B.fan_out(outputs, destination, publish_topics, str(batch_id), brokers)
 
     return write
 
 
-def merged_records_batch(code_rules: DataFrame, no_messages: DataFrame, destination: str, publish_topics: bool = True):
+def merged_records_batch(code_rules: DataFrame, no_messages: DataFrame, destination: str, publish_topics: bool = True,
+                         brokers: str | None = None):
     """A ``foreachBatch`` function sending merged Class B static records the way
     of all others, under part A's topic (idempotent per batch id).
     ``no_messages`` is an empty table of messages; it gives the layout."""
@@ -189,13 +206,13 @@ def merged_records_batch(code_rules: DataFrame, no_messages: DataFrame, destinat
         outputs = _bronze_outputs(no_messages)
         records = outputs.records.unionByName(merged, allowMissingColumns=True)
         outputs.records = Q.grade_records(records, Q.code_tables(code_rules))
-        B.fan_out(outputs, destination, publish_topics, f"merged-{batch_id}")
+        B.fan_out(outputs, destination, publish_topics, f"merged-{batch_id}", brokers)
 
     return write
 
 
 def advance_bronze(topic_records: DataFrame, code_rules: DataFrame, destination: str, checkpoint: str,
-                   pair_ttl_seconds: int = 300) -> None:
+                   pair_ttl_seconds: int = 300, brokers: str | None = None) -> None:
     """The main job over a stream of topic records, from its checkpoint up to
     all that is available now.
 
@@ -210,15 +227,48 @@ def advance_bronze(topic_records: DataFrame, code_rules: DataFrame, destination:
     path = os.path.join(destination, "messages")
     _parquet_sink(messages, path, os.path.join(checkpoint, "messages"))
     stored = spark.readStream.schema(messages.schema).parquet(path)
-    write_records = bronze_stream_batch(code_rules, destination)
+    write_records = bronze_stream_batch(code_rules, destination, brokers=brokers)
     run_available(stored.writeStream.foreachBatch(write_records), os.path.join(checkpoint, "records"))
     # Payloads of static data reports (type 24) start with H.
     static = _bronze_outputs(stored.filter(F.col("payload").startswith("H"))).records
-    write_merged = merged_records_batch(code_rules, spark.createDataFrame([], messages.schema), destination)
+    write_merged = merged_records_batch(code_rules, spark.createDataFrame([], messages.schema), destination, brokers=brokers)
     merges = merge_static_parts_stream(static, pair_ttl_seconds)
     run_available(merges.writeStream.foreachBatch(write_merged), os.path.join(checkpoint, "merged"))
 
 
+CARRIED = "latitude double, longitude double, sog double, cog double, true_heading int, nav_status int, source_station string, record_quality string, completeness double"
+
+
+def _kept_for_gold(batch: DataFrame) -> DataFrame:
+    """New gold rows from deduplicated records with the rest of each in ``record``."""
+    rows = batch.select("*", F.from_json("record", CARRIED).alias("_r")).select("*", "_r.*")
+    return C.gold_layout(rows.filter(F.col("completeness") >= C.LEAST_COMPLETE))
+
+
+def advance_gold(topic_records: DataFrame, code_rules: DataFrame, destination: str, checkpoint: str,
+                 brokers: str | None = None) -> DayTable:
+    """The whole platform over a stream of topic records: the main job, then the
+    gold table under ``gold``, fed by the messages that the main job stored."""
+    advance_bronze(topic_records, code_rules, destination, checkpoint, brokers=brokers)
+    spark = topic_records.sparkSession
+    path = os.path.join(destination, "messages")
+    stored = spark.readStream.schema(spark.read.parquet(path).schema).parquet(path)
+    graded = Q.grade_records(_bronze_outputs(stored).records, Q.code_tables(code_rules))
+    # Repeats share their message type, so other types can go first.
+    good = C.quality_filter(graded).filter(F.col("message_id").isin(*C.POSITION_TYPES))
+    good = good.withColumn("completeness", C.completeness(F.col("message_id")))
+    packed = good.withColumn("record", F.to_json(F.struct(*[f.split()[0] for f in CARRIED.split(", ")])))
+    table = C.gold_table(os.path.join(destination, "gold"), spark.createDataFrame([], C.GOLD_SCHEMA))
+    kept = dedup_reports_stream(packed, also=["record"])
+    run_available(kept.writeStream.foreachBatch(gold_upsert_batch(table, _kept_for_gold)), os.path.join(checkpoint, "gold"))
+    return table
+
+
+def run_raw_to_gold(spark: SparkSession, topic_records: DataFrame, code_rules: DataFrame, slices: int = 4) -> DataFrame:
+    source, sink, ckpt = _replay(spark, topic_records, "timestamp", "raw-to-gold", slices)
+    return advance_gold(read_replay(spark, source, topic_records.schema), code_rules, sink, ckpt).read()
+
+
 def run_bronze_stream(spark: SparkSession, topic_records: DataFrame, code_rules: DataFrame, slices: int = 4,
                       pair_ttl_seconds: int = 300) -> DataFrame:
     """The main job over a replay of topic records; returns the graded records
