@@ -4,14 +4,18 @@ Both id lists of a text cover the same bytes.  Wherever a token of each ends at
 the same offset, the text is cut; the tokens between two cuts form a group and
 are linked, each of one list with each of the other.  How many documents link a
 pair of ids shows how reliably the two ids stand for each other.
+
+Both vocabularies cut a text before every single space between two words, so
+words are encoded and aligned by themselves, and usual ones only once a task.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, count
+from itertools import accumulate, chain, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +23,11 @@ from pyspark.sql import functions as F
 from tidewire.llm.common import join_counted, map_rows
 
 AT_ONCE = 200
+# A space after which a new part begins that both vocabularies encode by itself.
+BETWEEN_WORDS = re.compile(r" (?<=\S )(?=\S)")
+# Parts up to this length are remembered, up to about this many at once.
+USUAL_LENGTH = 40
+REMEMBERED = 500_000
 SHIFT = 32  # a pair of ids is one number: the first id above this bit
 
 
@@ -64,6 +73,8 @@ class PieceTokens:
 
         self.model = sentencepiece.SentencePieceProcessor(model_file=file)
         pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
+        if any("▁" in p.lstrip("▁") for p in pieces):
+            raise ValueError(f"{file} has pieces that reach from one word into the next")
         self.bytes = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
 
     def encode(self, texts: list[str]) -> list[list[int]]:
@@ -80,31 +91,73 @@ def cuts(ends_a: Iterable[int], ends_b: Iterable[int]) -> Iterator[tuple[int, in
 NAMES = [str(i) for i in range(1 << 16)]
 
 
-def align(a: list[int], b: list[int], sizes_a: list[int], sizes_b: list[int]) -> tuple[list[str], Counter]:
-    """The groups as ``a1,a2|b1``, and how often each pair of ids is linked."""
-    groups, single, links = [], [], Counter()
+def align(a: list[int], b: list[int], sizes_a: list[int], sizes_b: list[int]) -> tuple[list[str], list[int], Counter | None]:
+    """The groups as ``a1,a2|b1``, the pairs of linked ids, each as often as it
+    is linked, and those of long groups, counted."""
+    groups, pairs, counted = [], [], None
     i = j = 0
     for m, n in cuts(accumulate(map(sizes_a.__getitem__, a)), accumulate(map(sizes_b.__getitem__, b))):
         if m - i == 1 == n - j:
             x, y = a[i], b[j]
             groups.append(NAMES[x] + "|" + NAMES[y])
-            single.append(x << SHIFT | y)
+            pairs.append(x << SHIFT | y)
         else:
             left, right = a[i:m], b[j:n]
-            groups.append(",".join(map(str, left)) + "|" + ",".join(map(str, right)))
-            if len(left) * len(right) <= 16:
-                single += [x << SHIFT | y for x in left for y in right]
+            groups.append(",".join(map(NAMES.__getitem__, left)) + "|" + ",".join(map(NAMES.__getitem__, right)))
+            if len(left) * len(right) <= USUAL_LENGTH**2:
+                pairs += [x << SHIFT | y for x in left for y in right]
             else:  # count equal ids first: a group may be long
+                counted = counted or Counter()
                 right_counts = Counter(right).items()
                 for x, times in Counter(left).items():
                     for y, more in right_counts:
-                        links[x << SHIFT | y] += times * more
+                        counted[x << SHIFT | y] += times * more
         i, j = m, n
-    links.update(single)
-    return groups, links
-
-
-_loaded: dict[tuple[str, str], tuple[ByteTokens, PieceTokens]] = {}
+    return groups, pairs, counted
+
+
+class Aligner:
+    """Aligns texts part by part with two vocabularies."""
+
+    def __init__(self, byte_tokenizer: str, piece_model: str):
+        self.tokens = ByteTokens(byte_tokenizer), PieceTokens(piece_model)
+        self.sizes = [list(map(len, t.bytes)) for t in self.tokens]
+        self.spelled = [t.bytes.__getitem__ for t in self.tokens]
+        self.known: dict[str, tuple | None] = {}
+
+    def _aligned(self, part: str, a: list[int], b: list[int]) -> tuple | None:
+        """``n_a, n_b, n_groups, groups, pairs, counted`` of one part; None where
+        the tokens do not spell it."""
+        data = b" " + part.encode("utf-8")
+        spelled_a, spelled_b = self.spelled
+        if b"".join(map(spelled_a, a)) != data or b"".join(map(spelled_b, b)) != data:
+            return None
+        groups, pairs, counted = align(a, b, *self.sizes)
+        return len(a), len(b), len(groups), ";".join(groups), pairs, counted
+
+    def documents(self, texts: list[str]) -> Iterator[tuple]:
+        """``n_a, n_b, n_groups, groups, links`` of each text."""
+        split = [BETWEEN_WORDS.split(text) if text else [] for text in texts]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        new = list(set(chain.from_iterable(split)).difference(self.known))
+        self.known.update(zip(new, map(self._aligned, new, *(t.encode(new) for t in self.tokens))))
+        for parts in split:
+            entries = list(map(self.known.__getitem__, parts))
+            if not entries or None in entries:
+                yield 0, 0, 0, "", Counter()
+                continue
+            n_a, n_b, n_groups, groups, pairs, counted = zip(*entries)
+            links = Counter(chain.from_iterable(pairs))
+            for more in filter(None, counted):
+                links.update(more)
+            yield sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), links
+        for part in new:
+            if len(part) > USUAL_LENGTH:
+                del self.known[part]
+
+
+_loaded: dict[tuple[str, str], Aligner] = {}
 
 
 def align_documents(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> DataFrame:
@@ -120,20 +173,11 @@ def align_documents(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> D
 
     def run(batches: Iterator[list]) -> Iterator[list]:
         if files not in _loaded:
-            _loaded[files] = ByteTokens(byte_tokenizer), PieceTokens(piece_model)
-        tokens = _loaded[files]
-        spelled = [t.bytes for t in tokens]
-        sizes = [list(map(len, x)) for x in spelled]
+            _loaded[files] = Aligner(*files)
         for ids, texts in batches:
             for start in range(0, len(texts), AT_ONCE):
-                part = [text or "" for text in texts[start : start + AT_ONCE]]
-                rows = []
-                for doc_id, text, a, b in zip(ids[start:], part, *(t.encode(part) for t in tokens)):
-                    data = b" " + text.encode("utf-8")
-                    if not text or any(b"".join(map(s.__getitem__, x)) != data for s, x in zip(spelled, (a, b))):
-                        a, b = [], []
-                    groups, links = align(a, b, *sizes)
-                    rows.append((doc_id, len(a), len(b), len(groups), ";".join(groups), list(links), list(links.values())))
+                found = _loaded[files].documents(texts[start : start + AT_ONCE])
+                rows = [(doc_id, *counts, list(links), list(links.values())) for doc_id, (*counts, links) in zip(ids[start:], found)]
                 yield list(zip(*rows))
 
     schema = "doc_id long, n_a long, n_b long, n_groups long, groups string, pairs array<long>, times array<long>"
