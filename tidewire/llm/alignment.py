@@ -13,10 +13,12 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import accumulate, chain, count
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ BETWEEN_WORDS = re.compile(r" (?<=\S )(?=\S)")
 USUAL_LENGTH = 40
 REMEMBERED = 500_000
 SHIFT = 32  # a pair of ids is one number: the first id above this bit
+NONE = np.empty(0, np.int64)
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -81,13 +84,6 @@ class PieceTokens:
         return self.model.encode(texts, num_threads=1)
 
 
-def cuts(ends_a: Iterable[int], ends_b: Iterable[int]) -> Iterator[tuple[int, int]]:
-    """How many tokens of each list lie before each offset at which both have an
-    end, in order: ends ascend, so those found in the other list do too."""
-    before_b = dict(zip(ends_b, count(1)))
-    return ((m, n) for m, n in enumerate(map(before_b.get, ends_a), 1) if n)
-
-
 NAMES = [str(i) for i in range(1 << 16)]
 
 
@@ -95,15 +91,20 @@ def align(a: list[int], b: list[int], sizes_a: list[int], sizes_b: list[int]) ->
     """The groups as ``a1,a2|b1``, the pairs of linked ids, each as often as it
     is linked, and those of long groups, counted."""
     groups, pairs, counted = [], [], None
+    # How many tokens of ``b`` lie before each of their ends.  Ends ascend, so
+    # those of ``a`` that are found here do too.
+    before = dict(zip(accumulate(map(sizes_b.__getitem__, b)), count(1)))
     i = j = 0
-    for m, n in cuts(accumulate(map(sizes_a.__getitem__, a)), accumulate(map(sizes_b.__getitem__, b))):
+    for m, n in enumerate(map(before.get, accumulate(map(sizes_a.__getitem__, a))), 1):
+        if n is None:
+            continue
         if m - i == 1 == n - j:
             x, y = a[i], b[j]
             groups.append(NAMES[x] + "|" + NAMES[y])
             pairs.append(x << SHIFT | y)
         else:
             left, right = a[i:m], b[j:n]
-            groups.append(",".join(map(NAMES.__getitem__, left)) + "|" + ",".join(map(NAMES.__getitem__, right)))
+            groups.append(",".join([NAMES[x] for x in left]) + "|" + ",".join([NAMES[y] for y in right]))
             if len(left) * len(right) <= USUAL_LENGTH**2:
                 pairs += [x << SHIFT | y for x in left for y in right]
             else:  # count equal ids first: a group may be long
@@ -122,21 +123,20 @@ class Aligner:
     def __init__(self, byte_tokenizer: str, piece_model: str):
         self.tokens = ByteTokens(byte_tokenizer), PieceTokens(piece_model)
         self.sizes = [list(map(len, t.bytes)) for t in self.tokens]
-        self.spelled = [t.bytes.__getitem__ for t in self.tokens]
+        self.spelled = self.tokens[1].bytes.__getitem__
         self.known: dict[str, tuple | None] = {}
 
     def _aligned(self, part: str, a: list[int], b: list[int]) -> tuple | None:
-        """``n_a, n_b, n_groups, groups, pairs, counted`` of one part; None where
-        the tokens do not spell it."""
-        data = b" " + part.encode("utf-8")
-        spelled_a, spelled_b = self.spelled
-        if b"".join(map(spelled_a, a)) != data or b"".join(map(spelled_b, b)) != data:
+        """``n_a, n_b, n_groups, groups, pairs, counted`` of one part, the pairs
+        as bytes; None where the tokens do not spell it."""
+        # Byte-level tokens spell any text; pieces may not.
+        if b"".join(map(self.spelled, b)) != b" " + part.encode("utf-8"):
             return None
         groups, pairs, counted = align(a, b, *self.sizes)
-        return len(a), len(b), len(groups), ";".join(groups), pairs, counted
+        return len(a), len(b), len(groups), ";".join(groups), array("q", pairs).tobytes(), counted
 
     def documents(self, texts: list[str]) -> Iterator[tuple]:
-        """``n_a, n_b, n_groups, groups, links`` of each text."""
+        """``n_a, n_b, n_groups, groups, pairs, times`` of each text."""
         split = [BETWEEN_WORDS.split(text) if text else [] for text in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
@@ -145,13 +145,16 @@ class Aligner:
         for parts in split:
             entries = list(map(self.known.__getitem__, parts))
             if not entries or None in entries:
-                yield 0, 0, 0, "", Counter()
+                yield 0, 0, 0, "", NONE, NONE
                 continue
             n_a, n_b, n_groups, groups, pairs, counted = zip(*entries)
-            links = Counter(chain.from_iterable(pairs))
-            for more in filter(None, counted):
-                links.update(more)
-            yield sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), links
+            linked, times = np.unique(np.frombuffer(b"".join(pairs), np.int64), return_counts=True)
+            if any(counted):
+                links = Counter(dict(zip(linked.tolist(), times.tolist())))
+                for more in filter(None, counted):
+                    links.update(more)
+                linked, times = (np.fromiter(x, np.int64, len(links)) for x in (links.keys(), links.values()))
+            yield sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), linked, times
         for part in new:
             if len(part) > USUAL_LENGTH:
                 del self.known[part]
@@ -177,8 +180,7 @@ def align_documents(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> D
         for ids, texts in batches:
             for start in range(0, len(texts), AT_ONCE):
                 found = _loaded[files].documents(texts[start : start + AT_ONCE])
-                rows = [(doc_id, *counts, list(links), list(links.values())) for doc_id, (*counts, links) in zip(ids[start:], found)]
-                yield list(zip(*rows))
+                yield list(zip(*((doc_id, *row) for doc_id, row in zip(ids[start:], found))))
 
     schema = "doc_id long, n_a long, n_b long, n_groups long, groups string, pairs array<long>, times array<long>"
     return map_rows(docs, ["doc_id", "text"], schema, run)
