@@ -3,9 +3,11 @@
 Strings are sorted into buckets of equal content the way suffix sorting by
 bucket-pointer refinement does it: positions start in buckets of short grams,
 and the bucket of a longer string follows from the buckets found before at the
-position and at a later offset.  Bucket identifiers are 64-bit hashes, so
-tasks agree on them without a common sort, and Spark groups them; buckets with
-a single member are settled and drop out before the next refinement:
+position and at a later offset.  Bucket identifiers are hashes, so tasks agree
+on them without a common sort, and Spark groups them; buckets with a single
+member are settled and drop out before the next refinement.  Those that decide
+what is removed have 128 bits, so that different strings don't meet by chance
+in trillions; the others, of 64 bits, only say where to look closer:
 
 1. Every string of the wanted length has a marker, the least gram hash in its
    middle.  Equal strings have equal markers with equal surroundings, so only
@@ -31,6 +33,7 @@ from tidewire.llm.common import join_counted, map_rows, stored
 GRAM = 8
 CHUNK_BYTES = 1_000_000
 FILTER_WORDS = 1 << 18
+SEEDS = np.uint64(0), np.uint64(0xA0761D6478BD642F)  # one for each half of a 128-bit identifier
 
 
 def _refine(here: np.ndarray, later: np.ndarray) -> np.ndarray:
@@ -43,15 +46,15 @@ def _refine(here: np.ndarray, later: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def buckets(data: np.ndarray, length: int) -> np.ndarray:
+def buckets(data: np.ndarray, length: int, seed: np.uint64 = SEEDS[0]) -> np.ndarray:
     """Bucket identifiers of the ``length`` bytes from every position on."""
     if len(data) < length:
         return np.empty(0, np.uint64)
     if length == GRAM:
         grams = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, GRAM)).view("<u8").ravel()
-        return _refine(grams, grams >> np.uint64(31))
+        return _refine(grams ^ seed, grams >> np.uint64(31))
     half = max(GRAM, (length + 1) // 2)
-    shorter = buckets(data, half)
+    shorter = buckets(data, half, seed)
     return _refine(shorter[: len(data) - length + 1], shorter[length - half :])
 
 
@@ -99,22 +102,24 @@ class Passages:
 
     def run_buckets(self, data: np.ndarray, runs: np.ndarray, unique: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each run the buckets of the text common to its strings and of
-        all the text they cover.  Where the latter leaves the text, ``unique``
-        stands in for it."""
+        all the text they cover, the latter in two halves.  Where it leaves the
+        text, ``unique`` stands in for it."""
         length, run = self.length, self.run
-        half = buckets(data, length // 2)
+        halves = [buckets(data, length // 2, seed) for seed in SEEDS]
+        half = halves[0]
         common = _refine(half[runs + run - 1], half[runs + length // 2])
         inside = (runs >= 0) & (runs + length + run - 1 <= len(data))
         whole = unique.copy()
         at = runs[inside]
-        whole[inside] = _refine(_refine(half[at], half[at + length // 2]), half[at + length // 2 + run - 1])
+        for k, half in enumerate(halves):
+            whole[inside, k] = _refine(_refine(half[at], half[at + length // 2]), half[at + length // 2 + run - 1])
         return common, whole
 
     def strings(self, data: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All string starts in runs, and their buckets."""
+        """All string starts in runs, and their buckets in two halves."""
         starts = np.unique((runs[:, None] + np.arange(self.run)).ravel())
         starts = starts[(starts >= 0) & (starts + self.length <= len(data))]
-        return starts, buckets(data, self.length)[starts]
+        return starts, np.stack([buckets(data, self.length, seed)[starts] for seed in SEEDS], axis=1)
 
 
 def _bytes(text: str | None) -> np.ndarray:
@@ -125,6 +130,11 @@ def _signed(values: np.ndarray) -> list[int]:
     return values.astype(np.uint64).view(np.int64).tolist()
 
 
+def _joined(halves: np.ndarray) -> list[bytes]:
+    """128-bit identifiers from rows of two halves."""
+    return np.ascontiguousarray(halves).view("V16").ravel().tolist()
+
+
 def _marked(docs: DataFrame, passages: Passages) -> DataFrame:
     """``doc_id, at, bucket``: each marker with the bucket of its surroundings."""
 
@@ -204,19 +214,19 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
                 data = _bytes(text)
                 runs = passages.runs(data, np.array(places))
                 # A name for text that no other run can cover.
-                name = hashlib.blake2b(str(doc_id).encode(), digest_size=8).digest()
-                unique = _refine(runs.astype(np.uint64), np.full(len(runs), int.from_bytes(name, "big"), np.uint64))
+                name = np.frombuffer(hashlib.blake2b(str(doc_id).encode(), digest_size=16).digest(), np.uint64)
+                unique = _refine(np.stack([runs.astype(np.uint64)] * 2, axis=1), name)
                 common, whole = passages.run_buckets(data, runs, unique)
-                yield [[doc_id] * len(runs), runs.tolist(), _signed(common), _signed(whole)]
+                yield [[doc_id] * len(runs), runs.tolist(), _signed(common), _joined(whole)]
 
     def compare_strings(batches: Iterator[list]) -> Iterator[list]:
         for batch in batches:
             for doc_id, text, places in zip(*batch):
                 starts, found = passages.strings(_bytes(text), np.array(places))
-                yield [[doc_id] * len(starts), starts.tolist(), _signed(found)]
+                yield [[doc_id] * len(starts), starts.tolist(), _joined(found)]
 
     columns = ["doc_id", "text", "places"]
-    runs = stored(map_rows(_with_places(docs, followed), columns, "doc_id long, at int, common long, whole long", compare_runs), "runs")
+    runs = stored(map_rows(_with_places(docs, followed), columns, "doc_id long, at int, common long, whole binary", compare_runs), "runs")
     # Copies are counted before anything is sorted by what they have in common.
     alike = stored(runs.groupBy("common", "whole").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "at")).alias("one")), "runs-alike")
     repeated = alike.filter("copies > 1").select("whole", "copies")
@@ -224,7 +234,7 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     settled = settled.select("doc_id", F.col("at").alias("start"), (F.col("at") + length + passages.run - 1).alias("end"))
     kinds = alike.groupBy("common").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1")
     borders = _places(join_counted(alike.select("common", "one"), kinds, "common", "kinds").select("one.*"), "at")
-    strings = stored(map_rows(_with_places(docs, borders), columns, "doc_id long, at int, bucket long", compare_strings), "strings")
+    strings = stored(map_rows(_with_places(docs, borders), columns, "doc_id long, at int, bucket binary", compare_strings), "strings")
     single = _repeated(strings, "bucket").select("doc_id", F.col("at").alias("start"), (F.col("at") + length).alias("end"))
     return settled.unionByName(single)
 
