@@ -4,6 +4,8 @@ import os
 import random
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from helpers import seconds
 from records import records
@@ -61,3 +63,13 @@ def test_alerts_go_on_after_a_restart(spark, tmp_path):
         stream = distress_alerts_stream(read_replay(spark, source, reports.schema))
         run_available(stream.writeStream.outputMode("update").foreachBatch(write_alerts(sink)), str(tmp_path / "checkpoint"))
         assert plain(current_alerts(spark, sink)) == expected(rows[:60] if name == "a" else rows)
+
+
+def test_updates_are_written_by_as_many_tasks_as_hold_them(spark, tmp_path):
+    def task(batches):
+        for batch in batches:
+            yield batch.assign(records=TaskContext.get().taskAttemptId())
+
+    batch = spark.range(80, numPartitions=8).withColumn("records", F.lit(0).cast("long")).mapInPandas(task, "id long, records long")
+    write_alerts(str(tmp_path / "alerts"))(batch, 0)
+    assert spark.read.parquet(str(tmp_path / "alerts")).select("records").distinct().count() == 8
