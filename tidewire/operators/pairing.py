@@ -15,7 +15,7 @@ scans (``scan.py``) compute this without sending a hot MMSI to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.operators.scan import ordered_scan, time_bucket
@@ -102,19 +102,9 @@ def pair_static_parts(runs: DataFrame) -> DataFrame:
     )
 
 
-def merge_static_parts(runs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One combined record per pair: identity from A, dimensions and type from B.
-
-    ``keep`` names more columns to take from the row that completes the pair."""
-    pairs = runs.filter(_completes_pair())
-    this = F.struct(*PART_FIELDS)
-    a = F.when(F.col("_side") == "A", this).otherwise(F.col("_prev"))
-    b = F.when(F.col("_side") == "A", F.col("_prev")).otherwise(this)
-    pairs = pairs.withColumns({"_a": a, "_b": b})
-    a, b = F.col("_a"), F.col("_b")
-    return pairs.select(
-        *COORDS,
-        *keep,
+def merged_columns(a: Column, b: Column) -> list[Column]:
+    """The columns of a combined record, from the ``PART_FIELDS`` of its parts."""
+    return [
         a["source_topic"].alias("topic"),
         F.lit(24).alias("message_id"),
         F.lit(True).alias("type24_joined"),
@@ -131,7 +121,19 @@ def merge_static_parts(runs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
         b["dimension_to_stern"].alias("dimension_to_stern"),
         b["dimension_to_port"].alias("dimension_to_port"),
         b["dimension_to_starboard"].alias("dimension_to_starboard"),
-    )
+    ]
+
+
+def merge_static_parts(runs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One combined record per pair: identity from A, dimensions and type from B.
+
+    ``keep`` names more columns to take from the row that completes the pair."""
+    pairs = runs.filter(_completes_pair())
+    this = F.struct(*PART_FIELDS)
+    a = F.when(F.col("_side") == "A", this).otherwise(F.col("_prev"))
+    b = F.when(F.col("_side") == "A", F.col("_prev")).otherwise(this)
+    pairs = pairs.withColumns({"_a": a, "_b": b})
+    return pairs.select(*COORDS, *keep, *merged_columns(F.col("_a"), F.col("_b")))
 
 
 def unpaired_static_parts(runs: DataFrame, ttl_seconds: int = 300) -> DataFrame:
